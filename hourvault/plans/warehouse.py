@@ -68,7 +68,17 @@ class Warehouse:
         return quarantine.exclude_hours(self.staged, self.quarantined_hours) \
             .withColumnRenamed("created_at", "event_timestamp")
 
+    @cached_property
+    def fact_wide(self) -> DataFrame:
+        """Fact rows with keys, still carrying actor_id, repo_id and the payload-derived columns.
+
+        Downstream reports group by repository id or actor id without joining
+        the fact back to the dimensions.
+        """
+        clean = quarantine.exclude_hours(self.staged, self.quarantined_hours)
+        return fact.attach_keys(clean, self.dim_actor, self.dim_repo, self.dim_date) \
+            .withColumnRenamed("created_at", "event_timestamp")
+
     @cached_property
     def fact(self) -> DataFrame:
-        return fact.fact_events(self.staged, self.quarantined_hours, self.dim_actor,
-                                self.dim_repo, self.dim_date)
+        return self.fact_wide.select(*fact.FACT_COLUMNS)
