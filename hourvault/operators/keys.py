@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourvault.session import snapshot
+
 _BUCKET = "__key_range"
 _OFFSET = "__key_offset"
 MAX_RANGES = 1024
@@ -50,6 +52,8 @@ def add_dense_key(df: DataFrame, key: str, order: list[Column], lead: str,
     ``lead`` must be numeric and ascending NULLs first in ``order``.
     """
     n = ranges or _range_count(df)
+    # the cut points, the range counts and the numbering all read one snapshot
+    df = snapshot(df)
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
     bucketed = df.withColumn(_BUCKET, _bucket_expr(lead, cuts))

@@ -15,7 +15,7 @@ from hourvault.functions.times import file_hour, hour_of
 from hourvault.operators import fact as fact_ops
 from hourvault.operators import quarantine, scd2, staging
 from hourvault.plans import settings
-from hourvault.plans.warehouse import Warehouse
+from hourvault.plans.warehouse import Warehouse, shared_warehouse
 
 # --- shared SQL building blocks -------------------------------------------
 
@@ -37,12 +37,12 @@ _STAGED_SELECT = r"""
   FROM gh_events
   WHERE corrupt_record IS NULL AND id IS NOT NULL"""
 
-FILE_HOUR_SQL = (r"(strptime(regexp_extract(source_file, '^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json', 1), '%Y-%m-%d')"
+_FILE_HOUR_EXPR = (r"(strptime(regexp_extract(source_file, '^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json', 1), '%Y-%m-%d')"
                  r" + to_hours(CAST(regexp_extract(source_file, '^(\d{4}-\d{2}-\d{2})-(\d{1,2})\.json', 2) AS INTEGER)))")
 
 STAGED_SQL = "\nstaged AS (" + _STAGED_SELECT.replace("{extra}", "") + ")"
 STAGED_LINES_SQL = ("\nstaged_lines AS (" + _STAGED_SELECT.replace(
-    "{extra}", f",\n         source_file, line_no, {FILE_HOUR_SQL} AS file_hour") + ")")
+    "{extra}", f",\n         source_file, line_no, {_FILE_HOUR_EXPR} AS file_hour") + ")")
 
 DUPLICATE_HOURS_SQL_CTE = """
 dup_ids AS (
@@ -131,7 +131,7 @@ STAGED_ROWS_SQL = with_ctes(STAGED_SQL, query="SELECT * FROM staged")
 
 def staged_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every usable raw line flattened into one typed staged row."""
-    return Warehouse(spark, root).staged
+    return shared_warehouse(spark, root).staged
 
 
 # --- dimensions -------------------------------------------------------------
@@ -141,7 +141,7 @@ DIM_ACTOR_SQL = with_ctes(STAGED_SQL, DIM_ACTOR_SQL_CTE, query="SELECT * FROM di
 
 def dim_actor(spark: SparkSession, root: str) -> DataFrame:
     """Actor dimension: latest login per actor id, bot flag, dense key in id order."""
-    return Warehouse(spark, root).dim_actor
+    return shared_warehouse(spark, root).dim_actor
 
 
 DIM_REPO_SCD2_SQL = with_ctes(STAGED_SQL, DIM_REPO_SQL_CTE, query="SELECT * FROM dim_repo")
@@ -149,7 +149,7 @@ DIM_REPO_SCD2_SQL = with_ctes(STAGED_SQL, DIM_REPO_SQL_CTE, query="SELECT * FROM
 
 def dim_repo_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Type-2 repository dimension with half-open validity and a current flag."""
-    return Warehouse(spark, root).dim_repo
+    return shared_warehouse(spark, root).dim_repo
 
 
 REPO_VERSION_AT_EVENT_SQL = with_ctes(STAGED_SQL, DIM_REPO_SQL_CTE, query="""
@@ -160,7 +160,7 @@ FROM staged s LEFT JOIN dim_repo r ON s.repo_id = r.repo_id
 
 def repo_version_at_event(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time join of every staged event to the repository version valid then."""
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     events = wh.staged.select("event_id", "repo_id", "created_at")
     return scd2.point_in_time_join(
         events, wh.dim_repo.withColumnRenamed("repo_name", "repo_name_then"),
@@ -174,7 +174,7 @@ DUPLICATE_HOURS_SQL = with_ctes(STAGED_SQL, DUPLICATE_HOURS_SQL_CTE, query="SELE
 
 def duplicate_hours(spark: SparkSession, root: str) -> DataFrame:
     """Event hours in which an event id repeats, with the number of repeated ids."""
-    return Warehouse(spark, root).duplicate_hours
+    return shared_warehouse(spark, root).duplicate_hours
 
 
 QUARANTINE_LOG_UPDATE_SQL = with_ctes(STAGED_SQL, DUPLICATE_HOURS_SQL_CTE, query=f"""
@@ -188,7 +188,7 @@ WHERE NOT EXISTS (SELECT 1 FROM quarantine_history h
 
 def quarantine_log_update(spark: SparkSession, root: str, run_time: str = settings.RUN_TIME) -> DataFrame:
     """The insert-only quarantine log after appending newly found duplicate hours."""
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     return quarantine.updated_quarantine_log(wh.quarantine_history, wh.duplicate_hours, run_time)
 
 
@@ -202,7 +202,7 @@ LEFT JOIN dups d ON d.partition_hour = x.h""")
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Total, passed and quarantined event hours of the current data."""
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     return quarantine.quarantine_summary(wh.staged, wh.duplicate_hours)
 
 
@@ -217,7 +217,7 @@ LEFT JOIN qhours q ON q.partition_hour = h.partition_hour""")
 
 def fact_events_by_hour_status(spark: SparkSession, root: str) -> DataFrame:
     """Per event hour: staged rows, whether the hour is quarantined, rows kept in the fact."""
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     per_hour = (wh.staged.groupBy(hour_of("created_at").alias("partition_hour"))
                 .agg(F.count("*").alias("staged_rows")))
     q = quarantine.bounded_broadcast(
@@ -247,7 +247,7 @@ LEFT JOIN (SELECT date_trunc('hour', created_at) AS partition_hour, count(*) AS
 
 def quarantine_impact(spark: SparkSession, root: str) -> DataFrame:
     """Per quarantined hour: rows, distinct events and pure redeliveries it held."""
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     hist = (wh.quarantine_history.where(F.col("partition_hour").isNotNull())
             .select("partition_hour").distinct().withColumn("in_history", F.lit(True)))
     found = (wh.duplicate_hours.where(F.col("partition_hour").isNotNull())
@@ -278,7 +278,7 @@ FACT_EVENTS_SQL = model_sql("SELECT * FROM fact")
 
 def fact_events(spark: SparkSession, root: str) -> DataFrame:
     """The event fact: quarantine applied, actor/date/repository-version keys attached."""
-    return Warehouse(spark, root).fact
+    return shared_warehouse(spark, root).fact
 
 
 DEDUPLICATED_FACT_EVENTS_SQL = with_ctes(
@@ -305,7 +305,7 @@ def deduplicated_fact_events(spark: SparkSession, root: str) -> DataFrame:
     (file hour, line number), so redelivered copies collapse on the map side
     and a hot id never gathers its copies in one task.
     """
-    wh = Warehouse(spark, root)
+    wh = shared_warehouse(spark, root)
     lines = staging.usable_lines(wh.raw)
     flat = staging.flatten_events(lines, keep=[file_hour("source_file").alias("_file_hour"),
                                                F.col("line_no").alias("_line_no")])

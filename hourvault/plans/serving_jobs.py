@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hourvault.operators import reports, serving
 from hourvault.plans.model_jobs import (DIM_REPO_SQL_CTE, STAGED_SQL, model_sql, with_ctes)
-from hourvault.plans.warehouse import Warehouse
+from hourvault.plans.warehouse import Warehouse, shared_warehouse
 
 # fact rows joined to their repository version (repo_id through repo_key)
 _FACT_REPO = "(SELECT f.*, r.repo_id FROM fact f JOIN dim_repo r ON f.repo_key = r.repo_key)"
@@ -25,7 +25,7 @@ FROM fact WHERE repo_key IS NOT NULL GROUP BY 1 ORDER BY 1""")
 
 def weekly_active_repos(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active repository versions per Monday-based week."""
-    return serving.weekly_active(Warehouse(spark, root).fact)
+    return serving.weekly_active(shared_warehouse(spark, root).fact)
 
 
 PR_MERGE_LATENCY_SQL = model_sql("""
@@ -39,7 +39,7 @@ WHERE opened_at IS NOT NULL AND closed_at IS NOT NULL AND closed_at >= opened_at
 
 def pr_merge_latency(spark: SparkSession, root: str) -> DataFrame:
     """Hours from a pull request's first opening to its first closing, per repository version."""
-    return serving.pr_merge_latency(Warehouse(spark, root).fact)
+    return serving.pr_merge_latency(shared_warehouse(spark, root).fact)
 
 
 TOP_EVENT_TYPES_SQL = model_sql("""
@@ -49,7 +49,7 @@ ORDER BY event_count DESC, event_type ASC NULLS LAST""")
 
 def top_event_types(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per event type, largest first, no limit."""
-    return serving.top_event_types(Warehouse(spark, root).fact_rows)
+    return serving.top_event_types(shared_warehouse(spark, root).fact_rows)
 
 
 STARS_PER_DAY_SQL = model_sql("""
@@ -59,7 +59,7 @@ FROM fact WHERE event_type = 'WatchEvent' GROUP BY 1 ORDER BY 1 NULLS LAST""")
 
 def stars_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily WatchEvent rows in the fact; days without stars are absent."""
-    return serving.stars_per_day(Warehouse(spark, root).fact_rows)
+    return serving.stars_per_day(shared_warehouse(spark, root).fact_rows)
 
 
 # --- variants keyed by repository id ----------------------------------------------
@@ -71,7 +71,7 @@ FROM {_FACT_REPO} GROUP BY 1 ORDER BY 1""")
 
 def weekly_active_repos_by_repo_id(spark: SparkSession, root: str) -> DataFrame:
     """Distinct active repositories per week by id, so a renamed repository counts once."""
-    wide = Warehouse(spark, root).fact_wide.where(F.col("repo_key").isNotNull())
+    wide = shared_warehouse(spark, root).fact_snapshot.where(F.col("repo_key").isNotNull())
     return serving.weekly_active(wide, key="repo_id")
 
 
@@ -86,7 +86,7 @@ WHERE opened_at IS NOT NULL AND closed_at IS NOT NULL AND closed_at >= opened_at
 
 def pr_merge_latency_by_repo_id(spark: SparkSession, root: str) -> DataFrame:
     """Pull-request latency by repository id, keeping pull requests that span a rename."""
-    wide = Warehouse(spark, root).fact_wide.where(F.col("repo_key").isNotNull())
+    wide = shared_warehouse(spark, root).fact_snapshot.where(F.col("repo_key").isNotNull())
     return serving.pr_merge_latency(wide, key="repo_id")
 
 
@@ -99,7 +99,7 @@ FROM fact GROUP BY 1, 2""")
 
 def daily_event_type_counts(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows per UTC day and event type."""
-    return reports.daily_event_type_counts(Warehouse(spark, root).fact_rows)
+    return reports.daily_event_type_counts(shared_warehouse(spark, root).fact_rows)
 
 
 HOURLY_EVENT_VOLUME_SQL = model_sql("""
@@ -110,7 +110,7 @@ FROM fact WHERE event_timestamp IS NOT NULL GROUP BY 1""")
 
 def hourly_event_volume(spark: SparkSession, root: str) -> DataFrame:
     """Per event hour: fact rows, distinct actors and distinct repository versions."""
-    return reports.hourly_event_volume(Warehouse(spark, root).fact)
+    return reports.hourly_event_volume(shared_warehouse(spark, root).fact)
 
 
 REPO_DAILY_ACTIVITY_SQL = model_sql(f"""
@@ -124,7 +124,7 @@ FROM {_FACT_REPO} WHERE event_timestamp IS NOT NULL GROUP BY 1, 2""")
 
 def repo_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per repository id and day: events, pushes, commits, stars and distinct actors."""
-    return reports.repo_daily_activity(Warehouse(spark, root).fact_wide)
+    return reports.repo_daily_activity(shared_warehouse(spark, root).fact_snapshot)
 
 
 ACTOR_ACTIVITY_SUMMARY_SQL = model_sql("""
@@ -138,8 +138,8 @@ WHERE f.actor_key IS NOT NULL GROUP BY 1, 2, 3, 4""")
 
 def actor_activity_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per actor: volume, first and last activity, distinct repositories and active days."""
-    wh = Warehouse(spark, root)
-    return reports.actor_activity_summary(wh.fact_wide, wh.dim_actor)
+    wh = shared_warehouse(spark, root)
+    return reports.actor_activity_summary(wh.fact_snapshot, wh.dim_actor)
 
 
 TOP_STARRED_REPOS_SQL = model_sql(f"""
@@ -152,8 +152,8 @@ FROM (SELECT repo_id, count(*) AS stars FROM {_FACT_REPO} WHERE event_type = 'Wa
 
 def top_starred_repos(spark: SparkSession, root: str) -> DataFrame:
     """The ten most starred repository ids, under their current name."""
-    wh = Warehouse(spark, root)
-    return reports.top_starred_repos(wh.fact_wide, wh.dim_repo)
+    wh = shared_warehouse(spark, root)
+    return reports.top_starred_repos(wh.fact_snapshot, wh.dim_repo)
 
 
 TOP_COMMITTERS_SQL = model_sql("""
@@ -167,8 +167,8 @@ FROM (SELECT a.actor_id, a.actor_login, CAST(coalesce(sum(f.push_commit_count),
 
 def top_committers(spark: SparkSession, root: str) -> DataFrame:
     """The ten non-bot actors who pushed the most commits."""
-    wh = Warehouse(spark, root)
-    return reports.top_committers(wh.fact_wide, wh.dim_actor)
+    wh = shared_warehouse(spark, root)
+    return reports.top_committers(wh.fact_snapshot, wh.dim_actor)
 
 
 BOT_ACTIVITY_SHARE_SQL = model_sql("""
@@ -181,8 +181,8 @@ WHERE f.event_timestamp IS NOT NULL GROUP BY 1""")
 
 def bot_activity_share(spark: SparkSession, root: str) -> DataFrame:
     """Share of each day's fact events made by bot accounts."""
-    wh = Warehouse(spark, root)
-    return reports.bot_activity_share(wh.fact_wide, wh.dim_actor)
+    wh = shared_warehouse(spark, root)
+    return reports.bot_activity_share(wh.fact_snapshot, wh.dim_actor)
 
 
 COMMIT_VOLUME_PER_DAY_SQL = model_sql("""
@@ -195,7 +195,7 @@ FROM fact WHERE event_type = 'PushEvent' AND event_timestamp IS NOT NULL GROUP B
 
 def commit_volume_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily pushes and commits, and pushes that arrived without a commit list."""
-    return reports.commit_volume_per_day(Warehouse(spark, root).fact_rows)
+    return reports.commit_volume_per_day(shared_warehouse(spark, root).fact_rows)
 
 
 EVENT_TYPE_MIX_BY_HOUR_OF_DAY_SQL = model_sql("""
@@ -206,7 +206,7 @@ FROM (SELECT CAST(hour(event_timestamp) AS INTEGER) AS hour_of_day, event_type,
 
 def event_type_mix_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
     """Mix of event types per UTC hour of the day, pooled over the week."""
-    return reports.event_type_mix_by_hour_of_day(Warehouse(spark, root).fact_rows)
+    return reports.event_type_mix_by_hour_of_day(shared_warehouse(spark, root).fact_rows)
 
 
 REPO_STAR_RUNNING_TOTAL_SQL = model_sql(f"""
@@ -219,7 +219,7 @@ FROM (SELECT repo_id, CAST(event_timestamp AS DATE) AS star_date, count(*) AS st
 
 def repo_star_running_total(spark: SparkSession, root: str) -> DataFrame:
     """Per repository id: stars each day and the running total."""
-    return reports.repo_star_running_total(Warehouse(spark, root).fact_wide)
+    return reports.repo_star_running_total(shared_warehouse(spark, root).fact_snapshot)
 
 
 # --- reports over staged rows -------------------------------------------------------------
@@ -243,7 +243,7 @@ GROUP BY 1, 2""")
 
 def pr_lifecycle_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per pull request: openings, closings, reopenings and its state at the end of the data."""
-    return reports.pr_lifecycle_summary(Warehouse(spark, root).staged)
+    return reports.pr_lifecycle_summary(shared_warehouse(spark, root).staged)
 
 
 ISSUE_CLOSE_LATENCY_SQL = with_ctes(STAGED_SQL, query=r"""
@@ -262,7 +262,7 @@ WHERE opened_at IS NOT NULL AND closed_at IS NOT NULL AND closed_at >= opened_at
 
 def issue_close_latency(spark: SparkSession, root: str) -> DataFrame:
     """Hours from an issue's first opening to its first closing, per repository and issue."""
-    return reports.issue_close_latency(Warehouse(spark, root).staged)
+    return reports.issue_close_latency(shared_warehouse(spark, root).staged)
 
 
 NEW_REPOS_PER_DAY_SQL = with_ctes(STAGED_SQL, query="""
@@ -277,7 +277,7 @@ GROUP BY 1""")
 
 def new_repos_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily creations of repositories, branches and tags."""
-    return reports.new_repos_per_day(Warehouse(spark, root).staged)
+    return reports.new_repos_per_day(shared_warehouse(spark, root).staged)
 
 
 FORK_COUNTS_PER_REPO_SQL = with_ctes(STAGED_SQL, query="""
@@ -288,7 +288,7 @@ FROM staged WHERE event_type = 'ForkEvent' AND repo_id IS NOT NULL GROUP BY 1"""
 
 def fork_counts_per_repo(spark: SparkSession, root: str) -> DataFrame:
     """Per repository: forks during the week and distinct forking actors."""
-    return reports.fork_counts_per_repo(Warehouse(spark, root).staged)
+    return reports.fork_counts_per_repo(shared_warehouse(spark, root).staged)
 
 
 REPO_RENAME_HISTORY_SQL = with_ctes(STAGED_SQL, DIM_REPO_SQL_CTE, query="""
@@ -301,7 +301,7 @@ FROM dim_repo GROUP BY 1 HAVING count(*) > 1""")
 
 def repo_rename_history(spark: SparkSession, root: str) -> DataFrame:
     """Repositories that changed name, with their name sequence and current name."""
-    return reports.repo_rename_history(Warehouse(spark, root).dim_repo)
+    return reports.repo_rename_history(shared_warehouse(spark, root).dim_repo)
 
 
 ACTOR_LOGIN_CHANGES_SQL = with_ctes(STAGED_SQL, query="""
@@ -315,4 +315,4 @@ GROUP BY 1 HAVING count(*) > 1""")
 
 def actor_login_changes(spark: SparkSession, root: str) -> DataFrame:
     """Actors seen under more than one login, logins in order of first appearance."""
-    return reports.actor_login_changes(Warehouse(spark, root).staged)
+    return reports.actor_login_changes(shared_warehouse(spark, root).staged)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -59,3 +60,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="hourvault-ckpt-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def snapshot(df):
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    Later passes (key numbering, size checks, the final job) read the columnar
+    snapshot, pruned to the columns they use, instead of recomputing its
+    plan; the lineage ends at the snapshot, so a lost executor re-reads it
+    from the shared folder rather than rerunning the upstream stages.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/snapshots/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
