@@ -153,15 +153,25 @@ SELECT 'freshness_check', NULL, NULL, lag,
 FROM (SELECT date_diff('hour', max(partition_hour), TIMESTAMP '{settings.CHECK_TIME}') AS lag FROM load_history))""")
 
 
+def quality_suite_tables(staged: DataFrame, hours: DataFrame, fact: DataFrame, actors: DataFrame,
+                         repos: DataFrame, dates: DataFrame, log: DataFrame,
+                         now: str = settings.CHECK_TIME,
+                         limit_hours: int = settings.FRESHNESS_LIMIT_HOURS) -> DataFrame:
+    """The six checks of a build over the given tables, as rows in the audit-log shape."""
+    source = quarantine.exclude_hours(staged, hours)
+    return (quality.reconcile(source, fact, "staging_to_fact")
+            .unionByName(quality.key_uniqueness(actors, "actor_key", "uniqueness_dim_actor_actor_key"))
+            .unionByName(quality.key_uniqueness(repos, "repo_key", "uniqueness_dim_repo_repo_key"))
+            .unionByName(quality.key_uniqueness(dates, "date_key", "uniqueness_dim_date_date_key"))
+            .unionByName(quality.scd2_overlap_check(repos))
+            .unionByName(quality.freshness(log, now, limit_hours)))
+
+
 def quality_suite(wh: Warehouse, log: DataFrame, now: str = settings.CHECK_TIME,
                   limit_hours: int = settings.FRESHNESS_LIMIT_HOURS) -> DataFrame:
-    """The six checks of a build, as rows in the audit-log shape."""
-    return (_clean_reconciliation(wh)
-            .unionByName(quality.key_uniqueness(wh.dim_actor, "actor_key", "uniqueness_dim_actor_actor_key"))
-            .unionByName(quality.key_uniqueness(wh.dim_repo, "repo_key", "uniqueness_dim_repo_repo_key"))
-            .unionByName(quality.key_uniqueness(wh.dim_date, "date_key", "uniqueness_dim_date_date_key"))
-            .unionByName(quality.scd2_overlap_check(wh.dim_repo))
-            .unionByName(quality.freshness(log, now, limit_hours)))
+    """The six checks of a warehouse model (quarantine detection runs first, inside the model)."""
+    return quality_suite_tables(wh.staged_snapshot, wh.quarantined_hours, wh.fact, wh.dim_actor,
+                                wh.dim_repo, wh.dim_date, log, now, limit_hours)
 
 
 def run_quality_suite(spark: SparkSession, root: str, now: str = settings.CHECK_TIME) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourvault.session import path_exists
+
 
 class ChangelogSink:
     def __init__(self, path: str, transform=None):
@@ -22,10 +24,9 @@ class ChangelogSink:
 
     def earlier(self, spark: SparkSession, batch_id: int, schema) -> DataFrame:
         """Rows written by batches before ``batch_id`` (empty when there are none)."""
-        try:
-            logged = spark.read.schema(schema).parquet(self.path)
-        except Exception:
-            return spark.createDataFrame([], schema)
+        if not path_exists(spark, self.path):
+            return spark.createDataFrame([], schema).drop("batch_id")
+        logged = spark.read.schema(schema).parquet(self.path)
         return logged.where(F.col("batch_id") < batch_id).drop("batch_id")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
