@@ -47,7 +47,7 @@ def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "re
 
 def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "repo_id",
                        damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000,
-                       rounds_per_pass: int = 10) -> DataFrame:
+                       rounds_per_pass: int = 20) -> DataFrame:
     """PageRank over an undirected bipartite graph (both id spaces are nodes, uniform teleport).
 
     Each undirected edge becomes two directed edges weighted by one over the

@@ -64,8 +64,9 @@ def write_staged(staged: DataFrame, root: str, dates: list | None = None) -> Non
      .partitionBy("source_date")
      .parquet(root))
     if dates:
-        present = {r[0] for r in staged.select("source_date").distinct().collect()}
+        # one row per staged date: bounded by the days being restaged
+        present = {str(r[0]) for r in staged.select("source_date").distinct().collect()}
         empty = staged.drop("source_date").limit(0)
-        for d in dates:
+        for d in {str(x) for x in dates}:
             if d not in present:
                 empty.write.mode("overwrite").parquet(f"{root.rstrip('/')}/source_date={d}")

@@ -28,13 +28,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str,
                  calendar_start: str = settings.CALENDAR_START,
                  calendar_end: str = settings.CALENDAR_END,
-                 staged: DataFrame | None = None):
+                 staged: DataFrame | None = None, quarantine_log: DataFrame | None = None):
         use_utc(spark)
         self.spark = spark
         self.root = root
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self._staged = staged
+        self._quarantine_log = quarantine_log
 
     @cached_property
     def raw(self) -> DataFrame:
@@ -55,6 +56,8 @@ class Warehouse:
 
     @cached_property
     def quarantine_history(self) -> DataFrame:
+        if self._quarantine_log is not None:
+            return self._quarantine_log
         return tables.quarantine_history(self.spark, self.root)
 
     @cached_property
