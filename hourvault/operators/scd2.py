@@ -6,9 +6,9 @@ both non-NULL and differ; a version is a distinct (id, name, run) whose
 ``valid_from`` is its first time, and ``valid_to`` is the next version's
 ``valid_from`` (half-open), or the open end for the current version.
 
-Taking distinct observations before the per-repository window bounds the
-rows of even the busiest repository by the seconds in the window, and the
-distinct runs as a partial aggregate before the shuffle.
+Distinct observations are taken first (a partial aggregate before the
+shuffle), and runs are numbered per (repository, hour) chunk and stitched
+across chunks, so the busiest repository is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -22,16 +22,39 @@ from hourvault.operators.keys import add_dense_key
 
 def name_versions(observations: DataFrame, key: str = "repo_id", name: str = "repo_name",
                   ts: str = "created_at") -> DataFrame:
-    """(key, name, valid_from, run) versions from (key, name, ts) observations."""
+    """(key, name, run, valid_from) versions from (key, name, ts) observations.
+
+    Runs are numbered in two levels so that a busy repository is never sorted
+    in one task: observations are ordered inside (key, hour) chunks, each
+    chunk is summarised by its first name, last name and number of run
+    starts, and a window over the few chunk summaries of each key adds the
+    starts of earlier chunks and decides whether a chunk's first row starts a
+    run (its name and the previous chunk's last name both non-NULL and
+    different).  The result equals numbering over the whole ordered history.
+    """
     obs = (observations
            .where(F.col(key).isNotNull() & F.col(ts).isNotNull())
-           .select(key, name, ts).distinct())
-    w = Window.partitionBy(key).orderBy(F.col(ts).asc(), F.col(name).asc_nulls_last())
+           .select(key, name, ts).distinct()
+           .withColumn("_chunk", F.date_trunc("hour", F.col(ts))))
+    w = Window.partitionBy(key, "_chunk").orderBy(F.col(ts).asc(), F.col(name).asc_nulls_last())
     prev = F.lag(name).over(w)
-    starts = (F.col(name).isNotNull() & prev.isNotNull() & (F.col(name) != prev)).cast("int")
-    runs = (obs.withColumn("_start", starts)
-            .withColumn("run", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (runs.groupBy(key, name, "run")
+    local_start = (F.col(name).isNotNull() & prev.isNotNull() & (F.col(name) != prev)).cast("long")
+    local = (obs.withColumn("_ls", F.coalesce(local_start, F.lit(0)))
+             .withColumn("_lrun", F.sum("_ls").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_pos", F.row_number().over(w)))
+    chunks = local.groupBy(key, "_chunk").agg(
+        F.min_by(name, "_pos").alias("_first"), F.max_by(name, "_pos").alias("_last"),
+        F.max("_lrun").alias("_starts"))
+    wc = Window.partitionBy(key).orderBy("_chunk")
+    prev_last = F.lag("_last").over(wc)
+    boundary = (F.col("_first").isNotNull() & prev_last.isNotNull() & (F.col("_first") != prev_last)).cast("long")
+    chunks = chunks.withColumn("_boundary", F.coalesce(boundary, F.lit(0)))
+    chunks = chunks.withColumn(
+        "_offset", F.coalesce(F.sum(F.col("_boundary") + F.col("_starts"))
+                              .over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    runs = local.join(chunks.select(key, "_chunk", "_boundary", "_offset"), [key, "_chunk"])
+    run = (F.col("_offset") + F.col("_boundary") + F.col("_lrun")).alias("run")
+    return (runs.groupBy(key, name, run)
             .agg(F.min(ts).alias("valid_from")))
 
 

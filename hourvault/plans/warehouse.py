@@ -136,3 +136,8 @@ def shared_warehouse(spark: SparkSession, root: str,
         wh = Warehouse(spark, root, calendar_start, calendar_end)
         _BUILT[key] = wh
     return wh
+
+
+def forget_builds() -> None:
+    """Drop the registry of shared builds, so the next job builds its model again."""
+    _BUILT.clear()

@@ -68,3 +68,37 @@ def test_sessions_match_a_direct_scan(spark, events):
             prev = t
         want.append((actor, no, start, prev, n))
     assert got == sorted(want)
+
+
+def _brute_versions(rows):
+    """The type-2 rules applied directly to one ordered history per repository."""
+    out = []
+    for rid in sorted({r for r, _, _ in rows}):
+        obs = sorted({(t, n) for r, n, t in rows if r == rid}, key=lambda x: (x[0], x[1] is None, x[1] or ""))
+        run, prev, firsts = 0, None, {}
+        for i, (t, n) in enumerate(obs):
+            if i > 0 and n is not None and prev is not None and n != prev:
+                run += 1
+            firsts.setdefault((n, run), t)
+            prev = n
+        versions = sorted(((t, run, n) for (n, run), t in firsts.items()),
+                          key=lambda v: (v[0], v[1], v[2] is None, v[2] or ""))
+        for j, (t, _, n) in enumerate(versions):
+            to = versions[j + 1][0] if j + 1 < len(versions) else None
+            out.append((rid, n, t, to))
+    return sorted(out, key=lambda v: (v[0], v[2], v[1] is None, v[1] or "", v[3] or T0))
+
+
+@SLOW
+@given(st.lists(st.tuples(st.integers(1, 3), st.sampled_from(["A", "B", "b", None]), st.integers(0, 300)),
+                min_size=1, max_size=40))
+def test_name_history_matches_the_rules(spark, obs):
+    from hourvault.operators import scd2
+    rows = [(r, n, T0 + dt.timedelta(minutes=7 * m)) for r, n, m in obs]
+    df = spark.createDataFrame([(str(i), None, None, r, n, t) for i, (r, n, t) in enumerate(rows)],
+                               "event_id string, actor_id long, actor_login string, repo_id long, "
+                               "repo_name string, created_at timestamp")
+    got = sorted(((r["repo_id"], r["repo_name"], r["valid_from"],
+                   None if r["valid_to"].year == 9999 else r["valid_to"]) for r in scd2.dim_repo_scd2(df).collect()),
+                 key=lambda v: (v[0], v[2], v[1] is None, v[1] or "", v[3] or T0))
+    assert got == _brute_versions(rows)
