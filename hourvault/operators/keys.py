@@ -15,17 +15,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvault.session import snapshot
+from hourvault.session import snapshot_counted
 
 _BUCKET = "__key_range"
 _OFFSET = "__key_offset"
-MAX_RANGES = 1024
+MAX_RANGES = 4096
+ROWS_PER_RANGE = 2_000_000
 
 
-def _range_count(df: DataFrame) -> int:
-    spark = df.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, MAX_RANGES))
+def _range_count(rows: int) -> int:
+    """Enough ranges that each holds about ``ROWS_PER_RANGE`` rows (numbered in one task)."""
+    return max(1, min(MAX_RANGES, -(-rows // ROWS_PER_RANGE)))
 
 
 def _bucket_expr(lead: str, cuts: list[float]) -> Column:
@@ -51,13 +51,14 @@ def add_dense_key(df: DataFrame, key: str, order: list[Column], lead: str,
 
     ``lead`` must be numeric and ascending NULLs first in ``order``.
     """
-    n = ranges or _range_count(df)
     # the cut points, the range counts and the numbering all read one snapshot
-    df = snapshot(df)
+    df, rows = snapshot_counted(df)
+    n = ranges or _range_count(rows)
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
     bucketed = df.withColumn(_BUCKET, _bucket_expr(lead, cuts))
-    counts = bucketed.groupBy(_BUCKET).count().collect()
+    # one range holds every row: its offset is 0 and needs no counting pass
+    counts = bucketed.groupBy(_BUCKET).count().collect() if cuts else [(0, rows)]
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[0]):
         offsets.append((row[0], running))

@@ -15,6 +15,7 @@ from hourvault.plans.publishing import fresh_folder
 from hourvault.plans.warehouse import Warehouse, shared_warehouse
 from hourvault.session import path_exists, use_utc
 from hourvault.sources import tables
+from hourvault.sources.published import PublishedTable
 
 ACTOR_DIM_UPSERT_SQL = with_ctes(STAGED_SQL, DIM_ACTOR_SQL_CTE, query="""
 SELECT coalesce(k.actor_key, (SELECT coalesce(max(actor_key), 0) FROM actor_dim_published)
@@ -38,6 +39,17 @@ def actor_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
     return merges.actor_dim_upsert(published, shared_warehouse(spark, root).dim_actor)
 
 
+def publish_actor_dim(spark: SparkSession, root: str, dims_root: str) -> int:
+    """Merge the fresh actor dimension into the published one and commit it as a new version."""
+    merged = actor_dim_upsert(spark, root).drop("change")
+    return PublishedTable(spark, dims_root, "dim_actor").publish(merged)
+
+
+def publish_repo_dim(spark: SparkSession, root: str, dims_root: str) -> int:
+    """Extend the published repository dimension and commit it as a new version."""
+    return PublishedTable(spark, dims_root, "dim_repo").publish(repo_dim_scd2_merge(spark, root))
+
+
 PUBLISHED_ACTOR_DIM_DIFF_SQL = with_ctes(STAGED_SQL, DIM_ACTOR_SQL_CTE, query="""
 SELECT coalesce(p.actor_id, b.actor_id) AS actor_id,
        CASE WHEN p.actor_id IS NULL THEN 'new' WHEN b.actor_id IS NULL THEN 'gone'

@@ -150,3 +150,12 @@ def test_empty_refresh_keeps_the_live_version(spark, scratch):
     assert [r[0] for r in table.read().collect()] == [1]
     assert table.publish(spark.createDataFrame([(2,), (3,)], "x int")) == 2
     assert sorted(r[0] for r in table.read().collect()) == [2, 3]
+
+
+def test_merged_actor_dimension_is_published_as_a_version(spark, scratch):
+    import os
+    from hourvault.plans import incremental_jobs
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    n = incremental_jobs.publish_actor_dim(spark, root, scratch)
+    live = PublishedTable(spark, scratch, "dim_actor").read()
+    assert live.count() == n and live.select("actor_id").distinct().count() == n
