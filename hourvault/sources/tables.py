@@ -70,3 +70,11 @@ def actor_dim_published(spark: SparkSession, root: str) -> DataFrame:
 
 def repo_dim_published(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, REPO_DIM_PUBLISHED)
+
+
+def staged_view(spark: SparkSession, path: str, name: str = "staged_events") -> DataFrame:
+    """Expose every staged date written under ``path`` as a temporary view ``name`` for SQL users."""
+    use_utc(spark)
+    df = spark.read.parquet(path)
+    df.createOrReplaceTempView(name)
+    return df

@@ -81,3 +81,6 @@ def test_restaging_a_date_replaces_only_that_date(spark, scratch):
     assert sorted(r[0] for r in spark.read.parquet(root).select("event_id").collect()) == ["1b", "2"]
     staging.write_staged(day1.limit(0), root, dates=["2025-01-01"])
     assert sorted(r[0] for r in spark.read.parquet(root).select("event_id").collect()) == ["2"]
+    from hourvault.sources.tables import staged_view
+    staged_view(spark, root)
+    assert spark.sql("SELECT count(*) FROM staged_events").first()[0] == 1
