@@ -2,7 +2,7 @@
 
 Each round is one join of the edge table with the current labels or scores
 and one aggregate (combined on the map side, so a node with very many edges
-costs one partial row per task).  The driver only sees one number per round
+costs one partial row per task).  The Spark driver only sees one number per round
 (how much changed); labels and scores are written to the shared checkpoint
 folder every round so the plan never grows with the number of rounds.
 """

@@ -5,7 +5,7 @@ one task.  Instead the leading (numeric) order column is cut into value
 ranges at approximate quantiles; rows are numbered inside their range (one
 window per range, spread over the cluster) and each range adds the number of
 rows in all lower ranges.  Only the quantile cut points and one count per
-range reach the driver.  Because ranges are fixed literal values, every
+range reach the Spark driver.  Because ranges are fixed literal values, every
 recomputation assigns rows to the same range, so the keys are repeatable even
 if tasks are retried.
 """

@@ -2,7 +2,7 @@
 
 Shape: (check_name, source_count, target_count, row_diff, status).  Counts are
 computed on executors as aggregates; no violating row is collected to the
-driver.  Row counts of two tables are taken in one pass over their union
+Spark driver.  Row counts of two tables are taken in one pass over their union
 rather than by joining two one-row results.
 """
 

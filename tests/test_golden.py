@@ -1,4 +1,4 @@
-"""The eleven-row golden fixture end to end, with results worked out by hand."""
+"""Eleven hand-made staged rows end to end, with results worked out by hand."""
 
 import datetime as dt
 

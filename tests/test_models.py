@@ -1,4 +1,4 @@
-"""Models judged on data they were not trained on."""
+"""Models evaluated on data they were not trained on."""
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
