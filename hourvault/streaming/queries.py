@@ -106,39 +106,37 @@ def read_alerts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- first delivery --------------------------------------------------------------------
 
-_FIRST_SCHEMA = T.StructType([T.StructField("event_id", T.StringType()),
-                              T.StructField("source_file", T.StringType()),
-                              T.StructField("line_no", T.LongType()),
-                              T.StructField("event_type", T.StringType()),
-                              T.StructField("created_at", T.TimestampType()),
-                              T.StructField("batch_id", T.LongType())])
+def _new_in_this_batch(batch: DataFrame) -> DataFrame:
+    """Updated keys whose first row arrived in the current micro-batch.
+
+    The streaming aggregate keeps, per key, the batch time of its earliest row
+    and of its latest row.  Update mode hands over only keys that received rows
+    in this batch, so their latest time is this batch's; a key is new exactly
+    when its earliest row came in the same batch.  The batch time is recorded
+    in the offset log, so a replayed batch sees the same times.
+    """
+    return batch.where(F.col("first._batch_ts") == F.col("_last_batch_ts"))
 
 
 def start_first_delivery_dedup(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                available_now: bool = True, files_per_trigger: int = 1):
-    """Pass each event on once, at its first delivery in arrival order.
+    """Pass each event on once, at its first delivery in arrival order (file hour, then line).
 
-    Within a micro-batch the earliest copy of an id (by file hour, then line)
-    is kept; ids already emitted by earlier batches are dropped by an
-    anti-join against the emitted log, so the result does not depend on how
-    many files a trigger takes.
+    The earliest copy per id is streaming state (Spark's state store), so each
+    batch costs work in proportion to its own rows, however long the stream.
     """
     raw = raw_line_stream(spark, landing, files_per_trigger)
     events = (raw.where(F.col("corrupt_record").isNull() & F.col("id").isNotNull())
-              .select(F.col("id").alias("event_id"), "source_file", "line_no",
-                      F.col("type").alias("event_type"), parse_event_time("created_at").alias("created_at")))
-    sink = ChangelogSink(out)
-
-    def first_copies(batch: DataFrame, batch_id: int) -> DataFrame:
-        order = F.struct(file_hour("source_file").alias("fh"), F.col("line_no").alias("ln"),
-                         F.struct("source_file", "line_no", "event_type", "created_at").alias("row"))
-        firsts = (batch.groupBy("event_id").agg(F.min(order).alias("m"))
-                  .select("event_id", "m.row.*"))
-        before = sink.earlier(batch.sparkSession, batch_id, _FIRST_SCHEMA).select("event_id")
-        return firsts.join(before, "event_id", "left_anti")
-
-    sink.transform = first_copies
-    return _start(events.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+              .select(F.col("id").alias("event_id"), file_hour("source_file").alias("_fh"), "source_file",
+                      "line_no", F.col("type").alias("event_type"),
+                      parse_event_time("created_at").alias("created_at"),
+                      F.current_timestamp().alias("_batch_ts")))
+    firsts = events.groupBy("event_id").agg(
+        F.min(F.struct("_fh", "line_no", "source_file", "event_type", "created_at", "_batch_ts")).alias("first"),
+        F.max("_batch_ts").alias("_last_batch_ts"))
+    sink = ChangelogSink(out, transform=lambda batch, _id: _new_in_this_batch(batch).select(
+        "event_id", "first.source_file", "first.line_no", "first.event_type", "first.created_at"))
+    return _start(firsts.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
@@ -147,32 +145,23 @@ def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
 
 # --- sliding 24-hour active repositories ---------------------------------------------------
 
-_PAIR_SCHEMA = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("repo_id", T.LongType()),
-                             T.StructField("batch_id", T.LongType())])
-
-
 def start_sliding_active_repos(spark: SparkSession, landing: str, out: str, checkpoint: str,
                                hours: int = 24, available_now: bool = True, files_per_trigger: int = 1):
     """Distinct repositories per [s, s + 24h) window for every whole hour s.
 
-    Each batch adds the (window, repository) pairs it sees for the first time;
-    late rows add pairs to every window they fall in.  Counting pairs per
-    window gives the exact distinct count.
+    The (window, repository) pairs are streaming state; each batch appends the
+    pairs it sees for the first time, late rows adding pairs to every window
+    they fall in.  Counting pairs per window gives the exact distinct count.
     """
     staged = staging.stage_events(raw_line_stream(spark, landing, files_per_trigger)).where(
         F.col("repo_id").isNotNull() & F.col("created_at").isNotNull())
     w = F.window("created_at", f"{hours} hours", "1 hour")
-    pairs = staged.select(w.start.alias("window_start"), "repo_id")
-    sink = ChangelogSink(out)
-
-    def new_pairs(batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = batch.select("window_start", "repo_id").distinct()
-        before = sink.earlier(batch.sparkSession, batch_id, _PAIR_SCHEMA)
-        return fresh.join(before, ["window_start", "repo_id"], "left_anti")
-
-    sink.transform = new_pairs
-    return _start(pairs.writeStream.outputMode("append").foreachBatch(sink), checkpoint, available_now)
+    pairs = (staged.select(w.start.alias("window_start"), "repo_id", F.current_timestamp().alias("_batch_ts"))
+             .groupBy("window_start", "repo_id")
+             .agg(F.min(F.struct("_batch_ts")).alias("first"), F.max("_batch_ts").alias("_last_batch_ts")))
+    sink = ChangelogSink(out, transform=lambda batch, _id: _new_in_this_batch(batch).select(
+        "window_start", "repo_id"))
+    return _start(pairs.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_sliding_active_repos(spark: SparkSession, out: str, hours: int = 24) -> DataFrame:
