@@ -36,8 +36,3 @@ def _as_long(text: Column) -> Column:
 def top_level_keys(payload: Column | str) -> Column:
     """Top-level keys of a JSON object payload; NULL when it is not an object."""
     return F.json_object_keys(_col(payload))
-
-
-def is_json_object(payload: Column | str) -> Column:
-    return F.coalesce(F.trim(_col(payload)).startswith("{") & top_level_keys(payload).isNotNull(),
-                      F.lit(False))
