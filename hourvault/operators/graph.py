@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.session import snapshot
+from hourvault.session import snapshot, snapshot_counted
+
+EDGES_PER_PARTITION = 1_000_000
 
 
 def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "repo_name",
@@ -65,8 +67,14 @@ def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "r
                 .unionByName(und.select(F.lit(1).alias("src_kind"), F.col("b").alias("src"),
                                         F.lit(0).alias("dst_kind"), F.col("a").alias("dst"))))
     degree = directed.groupBy("src_kind", "src").agg(F.count("*").alias("deg"))
-    edges = snapshot(directed.join(degree, ["src_kind", "src"])
-                     .select("src_kind", "src", "dst_kind", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    weighted, n_edges = snapshot_counted(
+        directed.join(degree, ["src_kind", "src"])
+        .select("src_kind", "src", "dst_kind", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
+    # partitioned once by source (about EDGES_PER_PARTITION edges each) and kept: each round joins
+    # the scores without moving the edges again
+    limit = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    parts = max(1, min(limit, -(-n_edges // EDGES_PER_PARTITION)))
+    edges = weighted.repartition(parts, "src_kind", "src").persist()
     nodes = snapshot(degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("id")))
     n = nodes.count()
     base = (1.0 - damping) / n
@@ -75,18 +83,18 @@ def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "r
     while rounds < max_rounds:
         prev = scores
         for _ in range(rounds_per_pass):
-            flow = (edges.join(scores.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "s"),
-                               ["src_kind", "src"])
-                    .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id"))
-                    .agg(F.sum(F.col("s") * F.col("w")).alias("c")))
             prev = scores
-            scores = (nodes.join(flow, ["kind", "id"], "left")
-                      .select("kind", "id", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("s")))
+            # every node has an edge, so the flow reaches every node and no node is lost
+            scores = (edges.join(scores.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "s"),
+                                 ["src_kind", "src"])
+                      .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id"))
+                      .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("w"))).alias("s")))
             rounds += 1
         both = snapshot(scores.join(prev.withColumnRenamed("s", "_old"), ["kind", "id"]))
         delta = both.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0] or 0.0
         scores = both.drop("_old")
         if delta < tolerance:
             break
+    edges.unpersist()
     kinds = F.when(F.col("kind") == 0, F.lit(left)).otherwise(F.lit(right))
     return scores.select(kinds.alias("node_kind"), F.col("id").alias("node_id"), F.col("s").alias("score"))
