@@ -191,3 +191,24 @@ def actor_login_changes(staged: DataFrame) -> DataFrame:
             .select("actor_id", "logins",
                     F.array_join(F.transform("path", lambda x: x["actor_login"]), " | ").alias("login_path"),
                     F.col("path")[1]["first_at"].alias("first_change_at")))
+
+
+def repo_activity_by_hour_of_week(fact_wide: DataFrame) -> DataFrame:
+    """Per repository id: fact events by ISO weekday (Monday = 1) and UTC hour."""
+    f = fact_wide.where(F.col("repo_key").isNotNull() & F.col("event_timestamp").isNotNull())
+    return f.groupBy("repo_id", (F.weekday("event_timestamp") + 1).cast("int").alias("day_of_week"),
+                     F.hour("event_timestamp").cast("int").alias("hour_of_day")) \
+        .agg(F.count("*").alias("events"))
+
+
+def newcomers_per_repo_day(fact_wide: DataFrame) -> DataFrame:
+    """Per repository id and day: actors whose first event on that repository falls on that day.
+
+    First contributions are one partial minimum per (actor, repository) and
+    task before the shuffle, so a hot repository or actor is combined early.
+    """
+    f = fact_wide.where(F.col("repo_key").isNotNull() & F.col("actor_key").isNotNull()
+                        & F.col("event_timestamp").isNotNull())
+    firsts = f.groupBy("repo_id", "actor_key").agg(F.min("event_timestamp").alias("first_at"))
+    return (firsts.groupBy("repo_id", utc_date("first_at").alias("first_date"))
+            .agg(F.count("*").alias("newcomers")))

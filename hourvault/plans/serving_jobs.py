@@ -316,3 +316,28 @@ GROUP BY 1 HAVING count(*) > 1""")
 def actor_login_changes(spark: SparkSession, root: str) -> DataFrame:
     """Actors seen under more than one login, logins in order of first appearance."""
     return reports.actor_login_changes(shared_warehouse(spark, root).staged)
+
+
+# --- further activity reports ---------------------------------------------------------
+
+REPO_ACTIVITY_BY_HOUR_OF_WEEK_SQL = model_sql(f"""
+SELECT repo_id, CAST(isodow(event_timestamp) AS INTEGER) AS day_of_week,
+       CAST(hour(event_timestamp) AS INTEGER) AS hour_of_day, count(*) AS events
+FROM {_FACT_REPO} WHERE event_timestamp IS NOT NULL GROUP BY 1, 2, 3""")
+
+
+def repo_activity_by_hour_of_week(spark: SparkSession, root: str) -> DataFrame:
+    """When each repository is active: fact events by weekday and hour, by repository id."""
+    return reports.repo_activity_by_hour_of_week(shared_warehouse(spark, root).fact_snapshot)
+
+
+NEWCOMERS_PER_REPO_DAY_SQL = model_sql(f"""
+SELECT repo_id, CAST(first_at AS DATE) AS first_date, count(*) AS newcomers
+FROM (SELECT repo_id, actor_key, min(event_timestamp) AS first_at FROM {_FACT_REPO}
+      WHERE actor_key IS NOT NULL AND event_timestamp IS NOT NULL GROUP BY 1, 2)
+GROUP BY 1, 2""")
+
+
+def newcomers_per_repo_day(spark: SparkSession, root: str) -> DataFrame:
+    """Actors making their first event on a repository, per repository id and day."""
+    return reports.newcomers_per_repo_day(shared_warehouse(spark, root).fact_snapshot)
