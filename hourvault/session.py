@@ -63,14 +63,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def snapshot_counted(df):
-    """``snapshot`` that also returns the number of rows written (counted while writing)."""
-    from pyspark.sql import Observation
-    from pyspark.sql import functions as F
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/snapshots/{uuid.uuid4().hex}"
-    obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(path)
-    return spark.read.parquet(path), int(obs.get.get("n", 0) or 0)
+    """``snapshot`` that also returns the number of rows written (from the Parquet footers)."""
+    snap = snapshot(df)
+    return snap, snap.count()
 
 
 def snapshot(df):

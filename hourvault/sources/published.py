@@ -14,8 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hourvault.session import path_exists
@@ -60,9 +59,10 @@ class PublishedTable:
         head = self.live()
         seq = (head["seq"] + 1) if head else 1
         label = f"{seq:06d}-{uuid.uuid4().hex[:8]}"
-        obs = Observation(f"rows_{self.name}_{label}")
-        df.observe(obs, F.count(F.lit(1)).alias("n")).write.parquet(f"{self.path}/v={label}")
-        n = int(obs.get.get("n", 0) or 0)
+        version = f"{self.path}/v={label}"
+        df.write.parquet(version)
+        # validate what was written: the count comes from the new version's Parquet footers
+        n = self.spark.read.parquet(version).count()
         if n == 0:
             raise EmptyResultError(f"refresh of {self.name} produced no rows; keeping the live version")
         record = [(seq, label, n, dt.datetime.now(dt.timezone.utc).isoformat(),
