@@ -1,7 +1,7 @@
 """Versioned tables with an atomic publish step.
 
 A table lives in ``<root>/<name>/``.  Each refresh writes a complete new
-version folder aside (``v=<label>``), counts its rows while writing, and only
+version folder aside (``v=<label>``), counts the rows it wrote, and only
 then appends one commit record to ``_commits``.  Readers open the version
 named by the newest commit record, so they see the old version or the new
 one, never a partial write.  An empty result is refused: nothing is
