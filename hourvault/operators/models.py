@@ -94,7 +94,7 @@ def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -
     per_pr = per_pr.where(F.col("o").isNotNull()).select(
         "repo_id", "pr_number", F.col("o.created_at").alias("opened_at"), F.col("o.actor_id").alias("actor_id"),
         F.coalesce(F.col("o.title_length"), F.lit(0)).cast("double").alias("title_length"), "closed_at")
-    data_end = staged.agg(F.max("created_at").alias("_end"))
+    data_end = staged.agg(F.max("created_at")).first()[0]
     repo = staged.where(F.col("repo_id").isNotNull()).groupBy("repo_id").agg(
         F.log1p(F.count("*")).alias("repo_log_events"), F.log1p(F.count_distinct("actor_id")).alias("repo_log_actors"),
         F.log1p(F.count_if(F.col("event_type") == "PullRequestEvent")).alias("repo_log_pr_events"))
@@ -106,13 +106,13 @@ def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -
     closed_in_time = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")) \
         & (F.col("closed_at") <= horizon)
     label = (F.when(closed_in_time, 1.0)
-             .when(horizon <= F.col("_end"), 0.0))
-    return (per_pr.join(F.broadcast(data_end), F.lit(True))
+             .when(horizon <= F.lit(data_end), 0.0))
+    return (per_pr
             .join(repo, "repo_id", "left").join(actor, "actor_id", "left").join(bots, "actor_id", "left")
             .withColumn("label", label)
             .withColumn("open_hour", F.hour("opened_at").cast("double"))
             .withColumn("open_weekday", F.weekday("opened_at").cast("double"))
-            .drop("_end").na.fill(0.0, subset=["repo_log_events", "repo_log_actors", "repo_log_pr_events",
+            .na.fill(0.0, subset=["repo_log_events", "repo_log_actors", "repo_log_pr_events",
                                                 "actor_log_events", "actor_log_opens", "actor_is_bot"]))
 
 
