@@ -74,3 +74,30 @@ def test_pagerank_matches_power_iteration(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for k, v in want.items():
         assert abs(got[k] - v) < 1e-10
+
+
+def test_jobs_on_landed_data_match_brute_force(spark):
+    from pyspark.sql import functions as F
+
+    from hourvault.plans import graph_jobs
+    from hourvault.plans.warehouse import shared_warehouse
+    from tests.conftest import data_root
+
+    root = data_root("sf0.01")
+    staged = shared_warehouse(spark, root).staged_snapshot
+    pairs = [tuple(r) for r in staged.where("repo_id IS NOT NULL AND repo_name IS NOT NULL")
+             .select("repo_id", "repo_name").distinct().collect()]
+    got = {r["repo_id"]: (r["component_id"], r["component_ids"], r["component_names"])
+           for r in graph_jobs.repo_identity_components(spark, root).collect()}
+    assert got == _union_find(pairs)
+
+    links = [tuple(r) for r in staged.where(F.col("event_type").isin(graph_jobs.INFLUENCE_TYPES)
+                                            & F.col("actor_id").isNotNull() & F.col("repo_id").isNotNull())
+             .select("actor_id", "repo_id").distinct().collect()]
+    want = {k[1]: v for k, v in _numpy_pagerank(links).items() if k[0] == "repo_id"}
+    ranked = graph_jobs.repo_influence_rank(spark, root).collect()
+    assert {r["repo_id"] for r in ranked} == set(want)
+    for r in ranked:
+        assert abs(r["score"] - want[r["repo_id"]]) < 1e-10
+    order = sorted(want, key=lambda k: (-round(want[k], 14), k))
+    assert [r["repo_id"] for r in sorted(ranked, key=lambda r: r["rank"])] == order
