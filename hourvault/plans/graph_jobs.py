@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hourvault.operators import graph
-from hourvault.plans.model_jobs import STAGED_SQL, with_ctes
 from hourvault.plans.warehouse import shared_warehouse
 
 INFLUENCE_TYPES = ["WatchEvent", "ForkEvent", "PushEvent"]
