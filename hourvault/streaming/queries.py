@@ -100,10 +100,16 @@ def read_duplicate_hours(spark: SparkSession, out: str) -> DataFrame:
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """Alert rows: (partition_hour, event_id, batch_id) where the hour first saw a repeated id."""
+    """Alert rows: (partition_hour, event_id, batch_id), one per id the first time it repeats in its hour."""
     return ChangelogSink(out).read(spark)
 
 
+def read_hour_alerts(spark: SparkSession, out: str) -> DataFrame:
+    """One alert per event hour: the micro-batch in which the hour first got a repeated id."""
+    return (ChangelogSink(out).read(spark).groupBy("partition_hour")
+            .agg(F.min("batch_id").alias("first_alert_batch"), F.count("*").alias("repeated_ids")))
+
+
 # --- first delivery --------------------------------------------------------------------
 
 def _new_in_this_batch(batch: DataFrame) -> DataFrame:
