@@ -84,3 +84,33 @@ def test_restaging_a_date_replaces_only_that_date(spark, scratch):
     from hourvault.sources.tables import staged_view
     staged_view(spark, root)
     assert spark.sql("SELECT count(*) FROM staged_events").first()[0] == 1
+
+
+def test_a_cut_off_file_fails_only_itself(spark, scratch):
+    good = _write_gz(scratch, "2025-01-03-1.json.gz", [_event(1, "PushEvent"), _event(2, "WatchEvent")])
+    empty = _write_gz(scratch, "2025-01-03-2.json.gz", [])
+    whole = _write_gz(scratch, "2025-01-03-3.json.gz", [_event(i, "PushEvent") for i in range(2000)])
+    cut = os.path.join(scratch, "2025-01-03-4.json.gz")
+    with open(whole, "rb") as src, open(cut, "wb") as dst:
+        data = src.read()
+        dst.write(data[: len(data) // 2])  # made up for the test: a gzip stream cut off half way
+    from hourvault.sources.raw_json import count_lines_isolating_failures
+    counts, failed = count_lines_isolating_failures(spark, [good, empty, whole, cut])
+    assert {r["source_file"]: r["lines"] for r in counts.collect()} == {
+        "2025-01-03-1.json.gz": 2, "2025-01-03-3.json.gz": 2000}
+    assert failed == [cut]
+
+
+def test_hours_load_from_archive_files(spark, scratch):
+    from hourvault.operators import loading
+    from hourvault.sources.raw_json import count_lines_isolating_failures
+    a = _write_gz(scratch, "2025-01-04-0.json.gz", [_event(1, "PushEvent"), "{broken"])
+    b = _write_gz(scratch, "2025-01-04-1.json.gz", [_event(2, "PushEvent")])
+    cut = os.path.join(scratch, "2025-01-04-2.json.gz")
+    with open(b, "rb") as src, open(cut, "wb") as dst:
+        dst.write(src.read()[:12])  # made up for the test: a cut-off gzip stream
+    counts, failed = count_lines_isolating_failures(spark, [a, b, cut])
+    listing = loading.listing_of_files(spark, [a, b, cut], failed)
+    spine = loading.hour_spine(spark, "2025-01-04", "2025-01-04").where("partition_hour < '2025-01-04 04:00'")
+    got = {r[0].hour: (r["readable"], r["row_count"]) for r in loading.hour_attempts(spine, listing, counts).collect()}
+    assert got == {0: (True, 2), 1: (True, 1), 2: (False, None), 3: (False, None)}
