@@ -49,17 +49,18 @@ def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "re
 
 def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "repo_id",
                        damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000,
-                       rounds_per_pass: int = 20) -> DataFrame:
+                       rounds_per_pass: int = 4) -> DataFrame:
     """PageRank over an undirected bipartite graph (both id spaces are nodes, uniform teleport).
 
     Each undirected edge becomes two directed edges weighted by one over the
     source's degree, so a round is a single join with the scores and one
     aggregate per target node.  Every node has an edge, so no score leaks to
-    dangling nodes and the scores keep summing to one.  Rounds run in passes
-    of ``rounds_per_pass``; after each pass the scores are written out and the
-    change of the pass's last round is measured, and passes stop once it is
-    below ``tolerance`` (extra rounds only move the scores closer to the fixed
-    point).  Returns (node_kind, node_id, score).
+    dangling nodes and the scores keep summing to one.  Rounds use Chebyshev
+    acceleration; every ``rounds_per_pass`` rounds the scores are written out and
+    the change of the last round is measured.  Once it is
+    below ``tolerance``, plain rounds follow until one of them changes the
+    scores by less than ``tolerance`` in total, the stopping rule of the plain
+    power iteration.  Returns (node_kind, node_id, score).
     """
     und = pairs.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct()
     directed = (und.select(F.lit(0).alias("src_kind"), F.col("a").alias("src"),
@@ -78,21 +79,45 @@ def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "r
     nodes = snapshot(degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("id")))
     n = nodes.count()
     base = (1.0 - damping) / n
-    scores = nodes.withColumn("s", F.lit(1.0 / n))
-    rounds = 0
+
+    def flow_of(state: DataFrame) -> DataFrame:
+        """base + damping * (scores flowing in along the edges), per target node."""
+        return (edges.join(state.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "s"),
+                           ["src_kind", "src"])
+                .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id"))
+                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("w"))).alias("t")))
+
+    # Chebyshev semi-iteration: the walk on an undirected graph has a real spectrum in [-1, 1],
+    # so damping bounds it by `damping`, and x[k+1] = w[k+1] * (T(x[k]) - x[k-1]) + x[k-1]
+    # reaches the same fixed point as plain rounds x[k+1] = T(x[k]) in far fewer rounds.
+    # Every node receives flow (edges go both ways), so no node is lost in the joins.
+    rho2 = damping * damping
+    start = nodes.withColumn("s", F.lit(1.0 / n))
+    state = flow_of(start).join(start.withColumnRenamed("s", "p"), ["kind", "id"]).withColumnRenamed("t", "s")
+    omega = 1.0 / (1.0 - rho2 / 2.0)
+    rounds = 1
+    state = snapshot(state)
     while rounds < max_rounds:
-        prev = scores
+        # each round reads the state twice, so the plan doubles per round: it is written out every
+        # few rounds (identical branches in between share one exchange and run once)
         for _ in range(rounds_per_pass):
-            prev = scores
-            # every node has an edge, so the flow reaches every node and no node is lost
-            scores = (edges.join(scores.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "s"),
-                                 ["src_kind", "src"])
-                      .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id"))
-                      .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("w"))).alias("s")))
+            t = flow_of(state)
+            state = (t.join(state, ["kind", "id"])
+                     .select("kind", "id", (F.lit(omega) * (F.col("t") - F.col("p")) + F.col("p")).alias("s"),
+                             F.col("s").alias("p")))
+            omega = 1.0 / (1.0 - rho2 * omega / 4.0)
             rounds += 1
-        both = snapshot(scores.join(prev.withColumnRenamed("s", "_old"), ["kind", "id"]))
-        delta = both.agg(F.sum(F.abs(F.col("s") - F.col("_old")))).first()[0] or 0.0
-        scores = both.drop("_old")
+        state = snapshot(state)
+        delta = state.agg(F.sum(F.abs(F.col("s") - F.col("p")))).first()[0] or 0.0
+        if delta < tolerance:
+            break
+    # finish with plain rounds until one changes the scores by less than the tolerance
+    scores = state.select("kind", "id", "s")
+    while rounds < max_rounds:
+        step = snapshot(flow_of(scores).join(scores, ["kind", "id"]))
+        rounds += 1
+        delta = step.agg(F.sum(F.abs(F.col("t") - F.col("s")))).first()[0] or 0.0
+        scores = step.select("kind", "id", F.col("t").alias("s"))
         if delta < tolerance:
             break
     edges.unpersist()
