@@ -18,7 +18,7 @@ from hourvault.plans import settings
 from hourvault.plans.model_jobs import model_sql
 from hourvault.plans.serving_jobs import (PR_MERGE_LATENCY_SQL, STARS_PER_DAY_SQL, TOP_EVENT_TYPES_SQL,
                                           WEEKLY_ACTIVE_REPOS_SQL)
-from hourvault.plans.warehouse import Warehouse
+from hourvault.plans.warehouse import Warehouse, shared_warehouse
 from hourvault.session import checkpoint_dir, path_exists, use_utc
 from hourvault.sources import tables
 from hourvault.sources.published import PublishedTable
@@ -114,8 +114,8 @@ REFRESH_SERVING_LAYER_SQL = " UNION ALL ".join(
 
 
 def refresh_serving_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Build the fact from the landed data and publish the serving tables into a fresh folder."""
-    fact = build_star_schema(spark, root)
+    """Publish the serving tables of the landed data's model build into a fresh folder."""
+    fact = shared_warehouse(spark, root).fact
     return refresh_serving(spark, fact, fresh_folder(spark, "serving"))
 
 
@@ -132,6 +132,6 @@ PREVIEW_SERVING_TABLE_SQL = f"SELECT * FROM ({STARS_PER_DAY_SQL}) ORDER BY event
 def preview_serving_table(spark: SparkSession, root: str) -> DataFrame:
     """Publish stars_per_day from the landed data and show its first ten rows by date."""
     serving_root = fresh_folder(spark, "serving")
-    fact = Warehouse(spark, root).fact_rows
+    fact = shared_warehouse(spark, root).fact_rows
     PublishedTable(spark, serving_root, "stars_per_day").publish(serving.stars_per_day(fact))
     return preview_table(spark, serving_root, "stars_per_day")
