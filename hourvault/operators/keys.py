@@ -7,7 +7,8 @@ window per range, spread over the cluster) and each range adds the number of
 rows in all lower ranges.  Only the quantile cut points and one count per
 range reach the Spark driver.  Because ranges are fixed literal values, every
 recomputation assigns rows to the same range, so the keys are repeatable even
-if tasks are retried.
+if tasks are retried.  A table of at most ``ROWS_PER_RANGE`` rows is one range,
+numbered by a single task.
 """
 
 from __future__ import annotations
@@ -56,9 +57,12 @@ def add_dense_key(df: DataFrame, key: str, order: list[Column], lead: str,
     n = ranges or _range_count(rows)
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(df.approxQuantile(lead, probs, 0.001))) if probs else []
+    if not cuts:
+        # at most ROWS_PER_RANGE rows: one range, numbered by one task, offset 0
+        w1 = Window.orderBy(*order)
+        return df.withColumn(key, F.row_number().over(w1).cast("long"))
     bucketed = df.withColumn(_BUCKET, _bucket_expr(lead, cuts))
-    # one range holds every row: its offset is 0 and needs no counting pass
-    counts = bucketed.groupBy(_BUCKET).count().collect() if cuts else [(0, rows)]
+    counts = bucketed.groupBy(_BUCKET).count().collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r[0]):
         offsets.append((row[0], running))
