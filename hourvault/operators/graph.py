@@ -9,6 +9,9 @@ folder every round so the plan never grows with the number of rounds.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,31 +20,75 @@ from hourvault.session import snapshot, snapshot_counted
 EDGES_PER_PARTITION = 1_000_000
 
 
-def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "repo_name",
-                       max_rounds: int = 1000) -> DataFrame:
-    """Connected components of the bipartite graph of ids and the names they carried.
+def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find over the edges of one partition: each node with the smallest node it reaches there."""
+    parent: dict = {}
+
+    def root(x):
+        parent.setdefault(x, x)
+        while parent[x] != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    schema = None
+    for batch in batches:
+        schema = batch.schema
+        for u, v in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+            u, v = root(u), root(v)
+            parent[max(u, v)] = min(u, v)
+    found = [(x, r) for x in parent if (r := root(x)) != x]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind.type) for column, kind in
+                                          zip(zip(*found, strict=True), schema, strict=True)], schema=schema)
+
+
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """Label every node that has an edge with the smallest node it can reach: (node, component).
 
-    Every id starts with its own value as label; each round, a name takes the
-    smallest label of its ids and an id the smallest label of its names.
-    Labels only decrease, so the rounds stop when none changes; the final
-    label is the smallest id of the component.
+    Each round first joins up the edges within every partition, then takes two
+    star steps over all of them: a node hands its larger neighbours to the
+    smallest node around it, then its smaller ones.  All steps keep what is
+    connected and never add edges, a chain of n nodes takes about log(n) rounds,
+    and edges that fit one partition take a single one.  The rounds end when every
+    node hangs on a node that hangs on no other, so the labels are always final.
+    Minima are combined on the map side, and joins back to a hub's edges are plain equi-joins that adaptive
+    execution can split.  A self-loop makes its node known; edges with a NULL end are ignored.
     """
-    edges = snapshot(pairs.select(node, other).distinct())
-    labels = edges.select(node).distinct().withColumn("label", F.col(node))
-    labels = snapshot(labels)
-    for _ in range(max_rounds):
-        name_label = edges.join(labels, node).groupBy(other).agg(F.min("label").alias("nl"))
-        proposed = (edges.join(name_label, other).groupBy(node).agg(F.min("nl").alias("pl")))
-        updated = (labels.join(proposed, node, "left")
-                   .select(node, F.least("label", F.coalesce("pl", "label")).alias("label"),
-                           (F.coalesce("pl", "label") < F.col("label")).alias("_changed")))
-        updated = snapshot(updated)
-        changed = updated.where("_changed").count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+    known = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = snapshot(known.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    kind = nodes.select("u", "v").schema
+    stars = snapshot(nodes.where("u <> v").mapInArrow(_join_up, kind).distinct())
+    while True:
+        ends = (stars.select(F.col("u").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above"))
+                .unionByName(stars.select(F.col("v").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+                .groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above")))
+        if ends.where("below + above > 1").isEmpty():
             break
+        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = snapshot(both.where("v > u").join(lowest, "u")
+                          .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        stars = snapshot(larger.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+                         .unionByName(lowest.select("u", F.col("m").alias("v"))).distinct()
+                         .mapInArrow(_join_up, kind).distinct())
+    everyone = nodes.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    return (everyone.join(stars.select(F.col("u").alias("node"), "v"), "node", "left")
+            .select("node", F.coalesce("v", "node").alias("component")))
+
+
+def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "repo_name") -> DataFrame:
+    """Connected components of the bipartite graph of ids and the names they carried.
+
+    Ids that share a name are linked through the smallest of them, so the
+    graph has one edge per (id, name) pair; the component is named by its smallest id.
+    """
+    pairs = snapshot(pairs.select(node, other).distinct())
+    first = pairs.groupBy(other).agg(F.min(node).alias("_first"))
+    labels = snapshot(connected_components(pairs.join(first, other), node, "_first")
+                      .select(F.col("node").alias(node), F.col("component").alias("label")))
     per_component = labels.groupBy("label").agg(F.count("*").alias("component_ids"))
-    names = (edges.join(labels, node).select("label", other).distinct()
+    names = (pairs.join(labels, node).select("label", other).distinct()
              .groupBy("label").agg(F.count("*").alias("component_names")))
     return (labels.join(per_component, "label").join(names, "label")
             .select(node, F.col("label").alias("component_id"), "component_ids", "component_names"))
