@@ -94,9 +94,10 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment:
     """Write one response or revisit per page to new gzip archives in ``folder``.
 
     Of pages with equal payloads of at least ``least_bytes``, the one with the smallest id is the response
-    and the others revisit it.  A NULL payload is empty.  Ids must be unique and not NULL.
+    and the others revisit it.  A NULL payload is empty.  Records are named by page, so a row without an id is
+    left out, and of rows that repeat an id one is written.
     """
-    payloads = pages.select(F.col(key).cast("long").alias("page_id"), utf8(html).alias("payload"))
+    payloads = pages.select(F.col(key).cast("long").alias("page_id"), utf8(html).alias("payload")).where("page_id IS NOT NULL")
     digests = payloads.select("page_id", F.sha2("payload", 256).alias("digest"), F.length("payload").alias("bytes"))
     # one row per digest leaves each task, so a payload that many pages share is no hot group
     first = (digests.where(F.col("bytes") >= least_bytes).groupBy("digest")
@@ -110,7 +111,7 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0, segment:
         return in_batches(((record,) for i, payload, refers_to in rows(batches)
                            for record in page_records(i, payload, refers_to, date, segment)), schema)
 
-    (payloads.join(revisits, "page_id", "left").mapInArrow(records, "record binary")
+    (payloads.join(revisits, "page_id", "left").dropDuplicates(["page_id"]).mapInArrow(records, "record binary")
      .select(F.col("record").cast("string")).write.option("lineSep", _BETWEEN).option("compression", "gzip")
      .text(folder))
 
@@ -123,7 +124,7 @@ def _headers(lines: bytes) -> dict[bytes, bytes]:
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
-    """All records of the archives in ``folder``: with its headers, whole and block.
+    """All records of the archives in ``folder`` with their headers and blocks.
 
     Files are read as text cut at record ends.  Where a block itself holds such a sequence, Content-Length
     tells that it goes on, and the pieces are joined again.  ``whole`` is false for a record that its file cuts off.
