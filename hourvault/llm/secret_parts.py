@@ -7,6 +7,8 @@ reported only where parts that complement each other stand within the same scope
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ WEAK = {
     "endpoint": r"""(?i)\b(?:https?|s?ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""",
 }
 KINDS = [*STRONG, *WEAK]
+#: Texts without any of these have no match of the kind; looking for plain characters costs much less than a pattern.
+SIGNS = {"access": ["AKIA"], "endpoint": ["://"], "hex": [""]}
 #: The kinds that complete a weak part.
 COMPLEMENTS = {
     "identifier": ["secret_part", "assign", "hex"],
@@ -49,8 +53,8 @@ def _matches(text: Column, kind: str) -> Column:
         return F.struct(F.lit(KINDS.index(kind)).alias("kind"), place.alias("place"), F.length(match["gap"]).alias("gap"),
                         F.length(match["found"]).alias("length"), (F.length(counted) >= least).alias("valid"))
 
-    # most texts have no match, and looking for the first one is all they cost
-    return F.when(text.rlike(pattern), F.transform(pairs, one)).otherwise(F.array())
+    signs = [text.contains(sign) for sign in SIGNS.get(kind, [":", "="])]
+    return F.when(reduce(Column.__or__, signs) & text.rlike(pattern), F.transform(pairs, one)).otherwise(F.array())
 
 
 def find_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
