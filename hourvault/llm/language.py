@@ -17,13 +17,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.llm.words import CACHED_WORDS, utf8
+from hourvault.llm.words import utf8
 
 UNKNOWN = "und"
 #: Bytes read in one go; longer words are read in pieces of this length.
 SPAN = 24
 #: Bounds of the training sample: labelled texts, and words taken from random places of each.
 SAMPLE_TEXTS, SAMPLE_WORDS = 3000, 60
+#: Words whose results a task keeps, and bytes of text it splits at once: both bound its memory.
+CACHED_WORDS, TEXT_AT_ONCE = 300_000, 1_000_000
 _PAD = 256
 
 
@@ -171,8 +173,8 @@ class WordLabels:
         words.sort(key=len)
         sums = np.zeros((len(words), len(self.net.languages)))
         short = [w for w in words if len(w) <= SPAN]
-        for start in range(0, len(short), 8192):
-            group = short[start:start + 8192]
+        for start in range(0, len(short), 2048):
+            group = short[start:start + 2048]
             found, real = label_positions(self.net, group)
             sums[start:start + len(group)] = (found * real[:, :, None]).sum(axis=0)
         for i in range(len(short), len(words)):
@@ -244,9 +246,9 @@ def with_language(docs: DataFrame, net: ByteGru | None, text: str = "text", into
         names = np.array(net.languages, object)
         for texts in batches:
             values, pooled, start = texts.tolist(), [], 0
-            while start < len(values):  # a few megabytes of text at a time
+            while start < len(values):  # about a megabyte of text at a time
                 end, size = start, 0
-                while end < len(values) and size < 4_000_000:
+                while end < len(values) and size < TEXT_AT_ONCE:
                     size += len(values[end])
                     end += 1
                 pooled.append(_readers[number].pool(values[start:end]))
