@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> None:
         remaining, removed = loading.clear_range(log, a.start, a.end)
         removed.show()
         name = run_time.replace(" ", "T").replace(":", "")
-        remaining.write.parquet(f"{wh}/load_log/snapshot={name}-cleared")
+        remaining.write.parquet(nightly.log_snapshot(spark, wh, f"{name}-cleared"))
     elif a.command == "profile":
         for title, df in profile_jobs.raw_day_report(spark, a.root, a.day).items():
             print(title)

@@ -28,14 +28,14 @@ def hour_of(ts: Column | str) -> Column:
 
 
 def file_date(name: Column | str) -> Column:
-    """Date named by an hourly file name."""
-    return F.to_date(F.regexp_extract(_col(name), FILE_NAME_PATTERN, 1))
+    """Date named by an hourly file name; NULL if it names none."""
+    return F.try_to_timestamp(F.regexp_extract(_col(name), FILE_NAME_PATTERN, 1), F.lit("yyyy-MM-dd")).cast("date")
 
 
 def file_hour(name: Column | str) -> Column:
     """Hour named by an hourly file name (unpadded hour)."""
     c = _col(name)
-    day = F.to_timestamp(F.regexp_extract(c, FILE_NAME_PATTERN, 1), "yyyy-MM-dd")
+    day = F.try_to_timestamp(F.regexp_extract(c, FILE_NAME_PATTERN, 1), F.lit("yyyy-MM-dd"))
     hour = F.regexp_extract(c, FILE_NAME_PATTERN, 2)
     return F.when(hour != "", F.timestamp_add("HOUR", hour.cast("int"), day))
 

@@ -158,6 +158,8 @@ def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "r
         delta = state.agg(F.sum(F.abs(F.col("s") - F.col("p")))).first()[0] or 0.0
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"the scores still change after {max_rounds} rounds")
     # finish with plain rounds until one changes the scores by less than the tolerance
     scores = state.select("kind", "id", "s")
     while rounds < max_rounds:
@@ -167,6 +169,8 @@ def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "r
         scores = step.select("kind", "id", F.col("t").alias("s"))
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"the scores still change after {max_rounds} rounds")
     edges.unpersist()
     kinds = F.when(F.col("kind") == 0, F.lit(left)).otherwise(F.lit(right))
     return scores.select(kinds.alias("node_kind"), F.col("id").alias("node_id"), F.col("s").alias("score"))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.operators import graph
+from hourvault.operators.keys import add_dense_key
 from hourvault.plans.warehouse import shared_warehouse
+from hourvault.session import snapshot_counted
 
 INFLUENCE_TYPES = ["WatchEvent", "ForkEvent", "PushEvent"]
 
@@ -23,7 +25,8 @@ def repo_influence_rank(spark: SparkSession, root: str) -> DataFrame:
     staged = shared_warehouse(spark, root).staged_snapshot
     pairs = staged.where(F.col("event_type").isin(INFLUENCE_TYPES) & F.col("actor_id").isNotNull()
                          & F.col("repo_id").isNotNull()).select("actor_id", "repo_id")
-    scores = graph.bipartite_pagerank(pairs).where(F.col("node_kind") == "repo_id")
-    # rank on the score rounded far below its accuracy, so equal scores tie exactly
-    w = Window.orderBy(F.round("score", 14).desc(), F.col("node_id").asc())
-    return scores.select(F.col("node_id").alias("repo_id"), "score", F.row_number().over(w).cast("long").alias("rank"))
+    scores, count = snapshot_counted(graph.bipartite_pagerank(pairs).where(F.col("node_kind") == "repo_id"))
+    # scores shrink as the graph grows: times the number of nodes they don't, and rounding far below their accuracy
+    # makes equal ones tie exactly
+    placed = scores.select(F.col("node_id").alias("repo_id"), "score", (-F.round(F.col("score") * count, 10)).alias("_at"))
+    return add_dense_key(placed, "rank", [F.col("_at").asc_nulls_first(), F.col("repo_id").asc()], "_at").drop("_at")

@@ -237,12 +237,13 @@ FROM gh_events WHERE corrupt_record IS NOT NULL"""
 
 
 def malformed_lines(raw: DataFrame) -> DataFrame:
+    """Lines that are not valid JSON, whole and with the head that reports show."""
     return (raw.where(F.col("corrupt_record").isNotNull())
             .select("source_file", "line_no",
                     F.char_length("corrupt_record").cast("int").alias("text_length"),
-                    F.substring("corrupt_record", 1, 200).alias("text_head")))
+                    F.substring("corrupt_record", 1, 200).alias("text_head"), F.col("corrupt_record").alias("text")))
 
 
 def malformed_line_report(spark: SparkSession, root: str) -> DataFrame:
     """Every raw line that is not valid JSON, with file, position, length and head."""
-    return malformed_lines(tables.raw_events(spark, root))
+    return malformed_lines(tables.raw_events(spark, root)).drop("text")

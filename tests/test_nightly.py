@@ -27,3 +27,8 @@ def test_restart_after_every_step_gives_the_same_tables(spark):
     qlog = spark.read.parquet(f"{wh}/quarantine_log")
     assert qlog.count() == qlog.select("partition_hour").distinct().count() + \
         max(0, qlog.where("partition_hour IS NULL").count() - 1)
+
+
+def test_a_run_has_the_same_key_in_every_process(spark, monkeypatch):
+    monkeypatch.setattr(nightly, "landing_fingerprint", lambda *_: ("4", "1024", "2025-02-17 00:00:00", "77"))
+    assert nightly._run_key(spark, "landing", "2025-02-17 01:00:00") == "2025-02-17T010000-6f9696c6d849"
