@@ -102,8 +102,8 @@ def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         widths = np.array([len(v) for v in vectors])
         for width in np.unique(widths):
             own = np.flatnonzero(widths == width)
-            for start in range(0, len(own), 2048):
-                part = own[start:start + 2048]
+            for start in range(0, len(own), 256):  # some 10 MB of rows at a time
+                part = own[start:start + 256]
                 row, passed = passed_filters(_unit(vectors[part].tolist()))
                 taken = batch.take(pa.array(part[row]))
                 yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(passed, pa.int32())], schema=_DEALT)
