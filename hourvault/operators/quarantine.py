@@ -59,6 +59,24 @@ def quarantined_hours(history: DataFrame, dups: DataFrame) -> DataFrame:
             .distinct())
 
 
+def logged_hours(log: DataFrame) -> DataFrame:
+    """Distinct non-NULL hours of a log that holds the current duplicates already."""
+    return log.where(F.col("partition_hour").isNotNull()).select("partition_hour").distinct()
+
+
+def release_candidates(log: DataFrame, dups: DataFrame, staged: DataFrame) -> DataFrame:
+    """Logged hours whose duplicates are gone, with the rows that a release would bring into the fact.
+
+    Hours that were also logged for another reason stay out, as does the NULL hour. Nothing is released here.
+    """
+    logged = (log.where(F.col("partition_hour").isNotNull()).groupBy("partition_hour")
+              .agg(F.min("quarantined_at").alias("first_quarantined_at"), F.max("detail_count").alias("logged_ids"),
+                   F.bool_and(F.col("reason") == REASON).alias("_only_duplicates"))
+              .where("_only_duplicates").drop("_only_duplicates").join(dups, "partition_hour", "left_anti"))
+    rows = with_event_hour(staged).groupBy("partition_hour").agg(F.count("*").alias("staged_rows"))
+    return logged.join(rows, "partition_hour", "left").na.fill(0, ["staged_rows"])
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it has at most ``max_rows`` rows."""
     return F.broadcast(df) if df.count() <= max_rows else df

@@ -317,3 +317,20 @@ def deduplicated_fact_events(spark: SparkSession, root: str) -> DataFrame:
     return keyed.select(
         "event_id", "event_type", F.col("created_at").alias("event_timestamp"),
         "actor_key", "repo_key", "date_key", "push_commit_count", "pr_action", "pr_number")
+
+
+# --- releasing the quarantine --------------------------------------------------
+
+QUARANTINE_RELEASE_CANDIDATES_SQL = with_ctes(STAGED_SQL, DUPLICATE_HOURS_SQL_CTE, query="""
+SELECT q.partition_hour, min(quarantined_at) AS first_quarantined_at, max(detail_count) AS logged_ids,
+       (SELECT count(*) FROM staged s WHERE date_trunc('hour', s.created_at) = q.partition_hour) AS staged_rows
+FROM quarantine_history q
+WHERE q.partition_hour IS NOT NULL
+  AND q.partition_hour NOT IN (SELECT partition_hour FROM dups WHERE partition_hour IS NOT NULL)
+GROUP BY q.partition_hour HAVING bool_and(reason = 'duplicate_event_id')""")
+
+
+def quarantine_release_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined hours that hold no repeated ids any more, for someone to review and release."""
+    wh = shared_warehouse(spark, root)
+    return quarantine.release_candidates(wh.quarantine_history, wh.duplicate_hours, wh.staged_snapshot)

@@ -21,13 +21,16 @@ from hourvault.plans.serving_jobs import (PR_MERGE_LATENCY_SQL, STARS_PER_DAY_SQ
 from hourvault.plans.warehouse import Warehouse, shared_warehouse
 from hourvault.session import checkpoint_dir, path_exists, use_utc
 from hourvault.sources import tables
-from hourvault.sources.published import PublishedTable
+from hourvault.sources.published import PublishedModel, PublishedTable
 
 SERVING_TABLES = ["weekly_active_repos", "pr_merge_latency", "top_event_types", "stars_per_day"]
 SERVING_ORDER = {"weekly_active_repos": ["week_start"], "pr_merge_latency": ["repo_key", "pr_number"],
                  "top_event_types": ["event_count"], "stars_per_day": ["event_date"]}
 
 
+DIMENSIONS = ["dim_date", "dim_actor", "dim_repo"]
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new folder in the shared checkpoint area for a job's own output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
@@ -39,7 +42,7 @@ def build_star_schema_into(spark: SparkSession, staged: DataFrame, warehouse: st
                            run_time: str = settings.RUN_TIME,
                            calendar_start: str = settings.CALENDAR_START,
                            calendar_end: str = settings.CALENDAR_END) -> DataFrame:
-    """Write dim_date, dim_actor, dim_repo, the quarantine log and fact_events under ``warehouse``.
+    """Publish dim_date, dim_actor, dim_repo and fact_events as one version of the model under ``warehouse``.
 
     Newly found duplicate hours are appended to the insert-only quarantine log
     first; the fact is then built from the log as written.  Dimensions use all
@@ -53,17 +56,23 @@ def build_star_schema_into(spark: SparkSession, staged: DataFrame, warehouse: st
     log = spark.read.parquet(log_path)
     new_rows = quarantine.quarantine_log_update(log, wh.duplicate_hours, run_time)
     new_rows.write.mode("append").parquet(log_path)
-    log = spark.read.parquet(log_path)
-    hours = quarantine.quarantined_hours(log, wh.duplicate_hours)
-    wh.dim_date.write.mode("overwrite").parquet(f"{warehouse}/dim_date")
-    wh.dim_actor.write.mode("overwrite").parquet(f"{warehouse}/dim_actor")
-    wh.dim_repo.write.mode("overwrite").parquet(f"{warehouse}/dim_repo")
-    actors = spark.read.parquet(f"{warehouse}/dim_actor")
-    repos = spark.read.parquet(f"{warehouse}/dim_repo")
-    dates = spark.read.parquet(f"{warehouse}/dim_date")
+    hours = quarantine.logged_hours(spark.read.parquet(log_path))
+    model = published_model(spark, warehouse)
+    version = model.new_version()
+    folder = model.folder(version)
+    for name in DIMENSIONS:
+        getattr(wh, name).write.parquet(f"{folder}/{name}")
+    dates, actors, repos = (spark.read.parquet(f"{folder}/{name}") for name in DIMENSIONS)
     fact = fact_ops.fact_events(wh.staged_snapshot, hours, actors, repos, dates)
-    fact.write.mode("overwrite").partitionBy("date_key").parquet(f"{warehouse}/fact_events")
-    return spark.read.parquet(f"{warehouse}/fact_events").select(*fact_ops.FACT_COLUMNS)
+    # rows of a date come together before they are written, so no task writes a file for every date
+    fact.hint("rebalance", F.col("date_key")).write.partitionBy("date_key").parquet(f"{folder}/fact_events")
+    model.commit(version, spark.read.parquet(f"{folder}/fact_events").count())
+    return model.table("fact_events").select(*fact_ops.FACT_COLUMNS)
+
+
+def published_model(spark: SparkSession, warehouse: str) -> PublishedModel:
+    """The star schema of a warehouse folder."""
+    return PublishedModel(spark, warehouse, "model")
 
 
 BUILD_STAR_SCHEMA_SQL = model_sql("SELECT * FROM fact")
@@ -77,13 +86,42 @@ def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
     return build_star_schema_into(spark, staged, warehouse, tables.quarantine_history(spark, root))
 
 
+PUBLISH_STAR_SCHEMA_SQL = model_sql("""
+SELECT 'fact_events' AS table_name, count(*) AS row_count, NULL AS unmatched_facts FROM fact
+UNION ALL SELECT 'dim_date', (SELECT count(*) FROM dim_date), count(*) FILTER (WHERE date_key IS NULL) FROM fact
+UNION ALL SELECT 'dim_actor', (SELECT count(*) FROM dim_actor), count(*) FILTER (WHERE actor_key IS NULL) FROM fact
+UNION ALL SELECT 'dim_repo', (SELECT count(*) FROM dim_repo), count(*) FILTER (WHERE repo_key IS NULL) FROM fact""")
+
+
+def model_report(model: PublishedModel) -> DataFrame:
+    """Rows of each table of the live version, and how many facts found no partner in it."""
+    fact = model.table("fact_events")
+    report = fact.agg(F.lit("fact_events").alias("table_name"), F.count("*").alias("row_count"),
+                      F.lit(None).cast("long").alias("unmatched_facts"))
+    for name, key in zip(DIMENSIONS, ["date_key", "actor_key", "repo_key"], strict=True):
+        rows = model.table(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        unmatched = fact.agg(F.lit(name).alias("table_name"), F.count_if(F.col(key).isNull()).alias("unmatched_facts"))
+        report = report.unionByName(rows.join(unmatched, "table_name"))
+    return report
+
+
+def publish_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the landed data's star schema as one version and report its tables."""
+    use_utc(spark)
+    warehouse = fresh_folder(spark, "warehouse")
+    build_star_schema_into(spark, staging.stage_events(tables.raw_events(spark, root)), warehouse,
+                           tables.quarantine_history(spark, root))
+    return model_report(published_model(spark, warehouse))
+
+
 # --- audited quality run ---------------------------------------------------------------
 
 def record_quality_run(results: DataFrame, audit_path: str, run_ts: str) -> DataFrame:
-    """Append one audit row per check with the run's timestamp; returns (all_passed) as a one-row frame."""
-    rows = results.select(F.lit(run_ts).cast("timestamp").alias("run_ts"), "*")
-    rows.write.mode("append").parquet(audit_path)
-    return results.agg(F.bool_and(F.col("status") == "PASS").alias("all_passed"))
+    """Append one audit row per check with the run's time; returns (run_ts, all_passed) in one row."""
+    time = F.lit(run_ts).cast("timestamp")
+    results.select(time.alias("run_ts"), "*").write.mode("append").parquet(audit_path)
+    return (results.sparkSession.read.parquet(audit_path).where(F.col("run_ts") == time)
+            .groupBy("run_ts").agg(F.bool_and(F.col("status") == "PASS").alias("all_passed")))
 
 
 # --- serving layer ---------------------------------------------------------------------

@@ -9,6 +9,7 @@ from hourvault.functions.times import parse_event_time
 from hourvault.operators import quality, quarantine
 from hourvault.plans import settings
 from hourvault.plans.model_jobs import model_sql
+from hourvault.plans.publishing import fresh_folder, record_quality_run
 from hourvault.plans.warehouse import Warehouse, shared_warehouse
 from hourvault.sources import tables
 
@@ -175,9 +176,16 @@ def quality_suite(wh: Warehouse, log: DataFrame, now: str = settings.CHECK_TIME,
 
 
 def run_quality_suite(spark: SparkSession, root: str, now: str = settings.CHECK_TIME) -> DataFrame:
-    """Run the build's quality checks (quarantine detection first) and return one row per check."""
-    wh = shared_warehouse(spark, root)
-    return quality_suite(wh, tables.load_history(spark, root), now)
+    """Run the build's quality checks, append them to the audit log and return them as written.
+
+    The log starts from the landed history. The run's overall verdict is stored beside it; a failed check doesn't raise.
+    """
+    results = quality_suite(shared_warehouse(spark, root), tables.load_history(spark, root), now)
+    folder = fresh_folder(spark, "audit")
+    tables.audit_history(spark, root).write.parquet(f"{folder}/audit_log")
+    record_quality_run(results, f"{folder}/audit_log", now).write.parquet(f"{folder}/verdicts")
+    return (spark.read.parquet(f"{folder}/audit_log").where(F.col("run_ts") == F.lit(now).cast("timestamp"))
+            .select(results.columns))
 
 
 # --- audit history and raw-line audits -------------------------------------------

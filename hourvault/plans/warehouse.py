@@ -62,7 +62,8 @@ class Warehouse:
 
     @cached_property
     def duplicate_hours(self) -> DataFrame:
-        return quarantine.duplicate_hours(self.staged_snapshot)
+        """Written once: finding them shuffles every event id, the dearest step of a build."""
+        return snapshot(quarantine.duplicate_hours(self.staged_snapshot))
 
     @cached_property
     def quarantined_hours(self) -> DataFrame:

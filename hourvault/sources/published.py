@@ -54,18 +54,39 @@ class PublishedTable:
             raise FileNotFoundError(f"{self.name} has no committed version")
         return self.spark.read.parquet(f"{self.path}/v={head['version']}")
 
+    def new_version(self) -> str:
+        """Label of the version after the live one; nobody reads it before ``commit``."""
+        head = self.live()
+        return f"{head['seq'] + 1 if head else 1:06d}-{uuid.uuid4().hex[:8]}"
+
+    def folder(self, label: str) -> str:
+        return f"{self.path}/v={label}"
+
     def publish(self, df: DataFrame) -> int:
         """Write ``df`` as a new version and commit it; returns its row count."""
-        head = self.live()
-        seq = (head["seq"] + 1) if head else 1
-        label = f"{seq:06d}-{uuid.uuid4().hex[:8]}"
-        version = f"{self.path}/v={label}"
+        label = self.new_version()
+        version = self.folder(label)
         df.write.parquet(version)
         # validate what was written: the count comes from the new version's Parquet footers
         n = self.spark.read.parquet(version).count()
         if n == 0:
             raise EmptyResultError(f"refresh of {self.name} produced no rows; keeping the live version")
-        record = [(seq, label, n, dt.datetime.now(dt.timezone.utc).isoformat(),
+        self.commit(label, n)
+        return n
+
+    def commit(self, label: str, row_count: int) -> None:
+        """Make a written version the live one."""
+        head = self.live()
+        record = [(int(label.split("-")[0]), label, row_count, dt.datetime.now(dt.timezone.utc).isoformat(),
                    head["version"] if head else None)]
         self.spark.createDataFrame(record, COMMIT_SCHEMA).coalesce(1).write.mode("append").json(f"{self.path}/_commits")
-        return n
+
+
+class PublishedModel(PublishedTable):
+    """Several tables that readers see change together: each version's folder holds them all."""
+
+    def table(self, name: str) -> DataFrame:
+        head = self.live()
+        if head is None:
+            raise FileNotFoundError(f"{self.name} has no committed version")
+        return self.spark.read.parquet(f"{self.folder(head['version'])}/{name}")

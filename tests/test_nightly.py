@@ -1,7 +1,11 @@
 """The nightly run survives stops between steps and reruns without double counting."""
 
-from hourvault.plans import nightly
+import pytest
+
+from hourvault.operators import staging
+from hourvault.plans import nightly, publishing
 from hourvault.plans.publishing import fresh_folder
+from hourvault.sources import tables
 from tests.conftest import data_root
 
 
@@ -32,3 +36,16 @@ def test_restart_after_every_step_gives_the_same_tables(spark):
 def test_a_run_has_the_same_key_in_every_process(spark, monkeypatch):
     monkeypatch.setattr(nightly, "landing_fingerprint", lambda *_: ("4", "1024", "2025-02-17 00:00:00", "77"))
     assert nightly._run_key(spark, "landing", "2025-02-17 01:00:00") == "2025-02-17T010000-6f9696c6d849"
+
+
+def test_a_stop_during_the_build_leaves_the_old_model(spark, monkeypatch):
+    root = data_root("sf0.001")
+    folder = fresh_folder(spark, "model")
+    staged, log = staging.stage_events(tables.raw_events(spark, root)), tables.quarantine_history(spark, root)
+    publishing.build_star_schema_into(spark, staged, folder, log)
+    before = _report(publishing.model_report(publishing.published_model(spark, folder)))
+    with monkeypatch.context() as stopped:
+        stopped.setattr(publishing.fact_ops, "fact_events", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            publishing.build_star_schema_into(spark, staged.limit(5), folder, log)
+    assert _report(publishing.model_report(publishing.published_model(spark, folder))) == before
