@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.functions.times import open_end
 from hourvault.operators.keys import add_dense_key
-from hourvault.operators.scd2 import name_versions, scd2_from_versions
+from hourvault.operators.scd2 import name_runs, name_versions, scd2_from_versions
+from hourvault.session import snapshot
 
 
 def _max_key(df: DataFrame, key: str) -> int:
@@ -68,49 +68,31 @@ def actor_dim_diff(published: DataFrame, built: DataFrame) -> DataFrame:
 
 
 def repo_dim_scd2_merge(published: DataFrame, observations: DataFrame) -> DataFrame:
-    """Extend a type-2 repository dimension with name observations newer than its history.
+    """Extend a type-2 repository dimension with newly staged name observations, late ones included.
 
-    Per repository, only observations after its latest ``valid_from`` are
-    new.  They are sessionised into name runs together with the current
-    version (a run starts when a non-NULL name differs from the previous
-    non-NULL one); the current version is closed at the first new run's start
-    and new versions get keys after the greatest published key.  Repositories
-    without new observations keep their rows unchanged.
+    A published row says that its repository had its name at ``valid_from``; that is all that is taken from it.
+    Versions are built over these and the staged observations together, so the order of arrival doesn't matter.
+    A version keeps the smallest published key whose rows all belong to it; versions
+    without such a key are numbered after the greatest published one.
     """
-    latest = published.groupBy("repo_id").agg(F.max("valid_from").alias("_latest"))
-    # one open version per repository (the latest, should a faulty build have left several)
-    current = (published.where(F.col("is_current")).groupBy("repo_id")
-               .agg(F.max(F.struct("valid_from", "repo_key", "repo_name")).alias("_c"))
-               .select("repo_id", "_c.repo_name", "_c.valid_from", "_c.repo_key"))
-    obs = (observations.where(F.col("repo_id").isNotNull() & F.col("created_at").isNotNull())
-           .select("repo_id", "repo_name", F.col("created_at").alias("ts")).distinct())
-    fresh = (obs.join(latest, "repo_id", "left")
-             .where(F.col("_latest").isNull() | (F.col("ts") > F.col("_latest")))
-             .drop("_latest"))
-    seeds = current.select("repo_id", "repo_name", F.col("valid_from").alias("ts"), F.lit(True).alias("_seed"))
-    touched = fresh.select("repo_id").distinct()
-    seq = (seeds.join(touched, "repo_id", "left_semi")
-           .unionByName(fresh.withColumn("_seed", F.lit(False))))
-    runs = name_versions(seq.withColumnRenamed("ts", "created_at"))
-    versions = scd2_from_versions(runs)
-    # the seed's own version is the published current row; only later runs are new versions
-    seeded = versions.join(current.select("repo_id", F.col("repo_name").alias("_cn"),
-                                          F.col("valid_from").alias("_cf"), F.col("repo_key").alias("_ck")),
-                           "repo_id", "left")
-    is_seed_version = F.col("_cf").isNotNull() & (F.col("valid_from") == F.col("_cf")) \
-        & F.col("repo_name").eqNullSafe(F.col("_cn"))
-    offset = _max_key(published, "repo_key")
-    new_versions = seeded.where(~is_seed_version).drop("_cn", "_cf", "_ck")
-    keyed = add_dense_key(new_versions, "_rank",
-                          [F.col("repo_id").asc(), F.col("valid_from").asc(), F.col("run").asc(),
-                           F.col("repo_name").asc_nulls_last()], "repo_id") \
-        .select((F.col("_rank") + F.lit(offset)).alias("repo_key"), "repo_id", "repo_name", "valid_from",
-                "valid_to", "is_current")
-    closes = seeded.where(is_seed_version).select("repo_id", F.col("_ck").alias("repo_key"),
-                                                  F.col("valid_to").alias("_new_to"))
-    old = published.join(closes, ["repo_id", "repo_key"], "left")
-    old = old.select("repo_key", "repo_id", "repo_name", "valid_from",
-                     F.coalesce("_new_to", "valid_to").alias("valid_to"),
-                     F.when(F.col("_new_to").isNotNull(), F.col("_new_to") == open_end())
-                     .otherwise(F.col("is_current")).alias("is_current"))
-    return old.unionByName(keyed)
+    seen = published.select("repo_key", "repo_id", "repo_name", F.col("valid_from").alias("created_at"))
+    columns = ["repo_id", "repo_name", "created_at"]
+    runs = snapshot(name_runs(observations.select(columns).unionByName(seen.select(columns))))
+    version = F.struct("repo_id", "run", "repo_name")
+    placed = seen.withColumnsRenamed({c: f"_{c}" for c in columns}).join(
+        runs, (F.col("_repo_id") == F.col("repo_id")) & (F.col("_created_at") == F.col("created_at"))
+        & F.col("_repo_name").eqNullSafe(F.col("repo_name")))
+    keys = (placed.groupBy("repo_key").agg(F.min(version).alias("version"), F.max(version).alias("last"))
+            .where(F.col("version") == F.col("last"))
+            .groupBy("version").agg(F.min("repo_key").alias("repo_key"))
+            .select(F.col("version.repo_id").alias("_repo_id"), F.col("version.run").alias("_run"),
+                    F.col("version.repo_name").alias("_repo_name"), "repo_key"))
+    versions = snapshot(scd2_from_versions(name_versions(runs)).join(
+        keys, (F.col("_repo_id") == F.col("repo_id")) & (F.col("_run") == F.col("run"))
+        & F.col("_repo_name").eqNullSafe(F.col("repo_name")), "left"))
+    numbered = add_dense_key(versions.where("repo_key IS NULL"), "_rank",
+                             [F.col("repo_id").asc(), F.col("valid_from").asc(), F.col("run").asc(),
+                              F.col("repo_name").asc_nulls_last()], "repo_id")
+    fresh = numbered.withColumn("repo_key", F.col("_rank") + F.lit(_max_key(published, "repo_key")))
+    rest = ["repo_key", "repo_id", "repo_name", "valid_from", "valid_to", "is_current"]
+    return versions.where("repo_key IS NOT NULL").select(rest).unionByName(fresh.select(rest))

@@ -20,9 +20,9 @@ from hourvault.functions.times import open_end
 from hourvault.operators.keys import add_dense_key
 
 
-def name_versions(observations: DataFrame, key: str = "repo_id", name: str = "repo_name",
-                  ts: str = "created_at") -> DataFrame:
-    """(key, name, run, valid_from) versions from (key, name, ts) observations.
+def name_runs(observations: DataFrame, key: str = "repo_id", name: str = "repo_name",
+              ts: str = "created_at") -> DataFrame:
+    """Distinct (key, name, ts) observations, each with the number of its run.
 
     Runs are numbered in two levels so that a busy repository is never sorted
     in one task: observations are ordered inside (key, hour) chunks, each
@@ -53,9 +53,13 @@ def name_versions(observations: DataFrame, key: str = "repo_id", name: str = "re
         "_offset", F.coalesce(F.sum(F.col("_boundary") + F.col("_starts"))
                               .over(wc.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     runs = local.join(chunks.select(key, "_chunk", "_boundary", "_offset"), [key, "_chunk"])
-    run = (F.col("_offset") + F.col("_boundary") + F.col("_lrun")).alias("run")
-    return (runs.groupBy(key, name, run)
-            .agg(F.min(ts).alias("valid_from")))
+    return runs.select(key, name, ts, (F.col("_offset") + F.col("_boundary") + F.col("_lrun")).alias("run"))
+
+
+def name_versions(runs: DataFrame, key: str = "repo_id", name: str = "repo_name",
+                  ts: str = "created_at") -> DataFrame:
+    """(key, name, run, valid_from) versions from observations with their runs."""
+    return runs.groupBy(key, name, "run").agg(F.min(ts).alias("valid_from"))
 
 
 def scd2_from_versions(versions: DataFrame, key: str = "repo_id",
@@ -73,7 +77,7 @@ def scd2_from_versions(versions: DataFrame, key: str = "repo_id",
 
 def dim_repo_scd2(staged: DataFrame) -> DataFrame:
     """Repository name history with keys 1..N over (repo_id, valid_from, run, repo_name)."""
-    versions = scd2_from_versions(name_versions(staged))
+    versions = scd2_from_versions(name_versions(name_runs(staged)))
     keyed = add_dense_key(
         versions, "repo_key",
         [F.col("repo_id").asc_nulls_first(), F.col("valid_from").asc(), F.col("run").asc(),

@@ -1,19 +1,19 @@
-"""Incremental maintenance jobs: dimension upserts and merges, and appending fact hours."""
+"""Incremental maintenance jobs: dimension upserts and merges, and appending landed files to the fact."""
 
 from __future__ import annotations
 
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvault.functions.times import file_date, file_hour
+from hourvault.functions.times import file_date
 from hourvault.operators import fact as fact_ops
-from hourvault.operators import merges, quarantine, staging
-from hourvault.plans.model_jobs import DIM_ACTOR_SQL_CTE, STAGED_SQL, model_sql, with_ctes
+from hourvault.operators import merges, staging
+from hourvault.plans.model_jobs import DIM_ACTOR_SQL_CTE, DIM_REPO_SQL_CTE, STAGED_SQL, model_sql, with_ctes
 from hourvault.plans.publishing import fresh_folder
-from hourvault.plans.warehouse import Warehouse, shared_warehouse
-from hourvault.session import path_exists, use_utc
+from hourvault.plans.warehouse import MODEL_COLUMNS, Warehouse, shared_warehouse
+from hourvault.session import path_exists, snapshot_counted, use_utc
 from hourvault.sources import tables
 from hourvault.sources.published import PublishedTable
 
@@ -67,51 +67,65 @@ def published_actor_dim_diff(spark: SparkSession, root: str) -> DataFrame:
     return merges.actor_dim_diff(published, shared_warehouse(spark, root).dim_actor)
 
 
+REPO_DIM_SCD2_MERGE_SQL = with_ctes(STAGED_SQL, """
+seen_names AS (
+  SELECT repo_id, repo_name, created_at FROM staged
+  UNION ALL SELECT repo_id, repo_name, valid_from FROM repo_dim_published)""",
+                                    DIM_REPO_SQL_CTE.replace("FROM staged", "FROM seen_names"), """
+placed AS (
+  SELECT DISTINCT p.repo_key, r.repo_id, r.repo_name, r.run FROM repo_dim_published p
+  JOIN repo_runs r ON p.repo_id = r.repo_id AND p.valid_from = r.created_at
+                      AND p.repo_name IS NOT DISTINCT FROM r.repo_name),
+kept_keys AS (
+  SELECT repo_id, repo_name, run, min(repo_key) AS repo_key FROM placed
+  WHERE repo_key IN (SELECT repo_key FROM placed GROUP BY 1 HAVING count(*) = 1) GROUP BY 1, 2, 3)""", query="""
+SELECT coalesce(k.repo_key, (SELECT coalesce(max(repo_key), 0) FROM repo_dim_published)
+                + row_number() OVER (PARTITION BY k.repo_key IS NULL
+                                     ORDER BY n.repo_id, n.valid_from, n.run, n.repo_name NULLS LAST)) AS repo_key,
+       n.repo_id, n.repo_name, n.valid_from,
+       coalesce(n.next_from, TIMESTAMP '9999-12-31 00:00:00') AS valid_to, n.next_from IS NULL AS is_current
+FROM repo_next n LEFT JOIN kept_keys k
+  ON n.repo_id = k.repo_id AND n.run = k.run AND n.repo_name IS NOT DISTINCT FROM k.repo_name""")
+
+
 def repo_dim_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The published type-2 repository dimension extended with name runs newer than its history."""
+    """The published type-2 repository dimension extended with the names seen in the landed lines."""
     published = tables.repo_dim_published(spark, root)
     return merges.repo_dim_scd2_merge(published, shared_warehouse(spark, root).staged_snapshot)
 
 
 # --- appending fact hours exactly once -------------------------------------------------
 
-def _batch_label(hours: list) -> str:
-    text = ",".join(sorted(str(h) for h in hours))
-    return hashlib.sha1(text.encode()).hexdigest()[:16]
+def _record_load(files: DataFrame, load: str, ledger_path: str) -> None:
+    # one file, so the whole load is recorded or none of it
+    files.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(ledger_path)
 
 
-def append_fact_hours(spark: SparkSession, warehouse: str, raw: DataFrame, wh: Warehouse) -> int:
-    """Append fact rows of the landed file hours not yet in the fact; returns the hours appended.
+def append_fact_files(spark: SparkSession, warehouse: str, raw: DataFrame) -> int:
+    """Append the fact rows of landed hourly files that are not in the fact yet; returns the number of files.
 
-    The ledger of appended file hours decides what is new.  A batch's rows go
-    to their own ``load=<label>`` folder, named after the batch's hours and
-    written with overwrite, so a retry after a crash replaces the batch rather
-    than adding it twice; the ledger is updated after the rows are written.
+    Rows go to a folder of their own.  They count from the moment the ledger names that folder together with
+    its files, so a stop before it leaves nothing behind that readers see, and the files are appended again.
+    Rows keep the ids of actor and repository; keys are looked up on reading, so renumbered dimensions can't misplace them.
     """
     ledger_path = f"{warehouse}/fact_ledger"
-    landed = raw.select(file_hour("source_file").alias("file_hour")).distinct()
+    landed = raw.select("source_file").distinct()
     if path_exists(spark, ledger_path):
-        landed = landed.join(spark.read.parquet(ledger_path), "file_hour", "left_anti")
-    # one row per landed file hour: bounded by the hours of the load window
-    new_hours = [r[0] for r in landed.collect()]
-    if not new_hours:
-        return 0
-    label = _batch_label(new_hours)
-    hours_df = spark.createDataFrame([(h,) for h in new_hours], "file_hour timestamp")
-    lines = staging.usable_lines(raw).join(
-        F.broadcast(hours_df), file_hour(raw["source_file"]) == hours_df["file_hour"], "left_semi")
-    rows = fact_ops.attach_keys(staging.stage_events(lines), wh.dim_actor, wh.dim_repo, wh.dim_date)
-    (rows.select(F.col("created_at").alias("event_timestamp"),
-                 *[c for c in fact_ops.FACT_COLUMNS if c != "event_timestamp"])
-     .write.mode("overwrite").partitionBy("date_key").parquet(f"{warehouse}/fact_hours/load={label}"))
-    hours_df.write.mode("append").parquet(ledger_path)
-    return len(new_hours)
-
-
-def read_appended_fact(spark: SparkSession, warehouse: str, hours: DataFrame) -> DataFrame:
-    """The appended fact with the current quarantine applied at read time."""
-    fact = spark.read.parquet(f"{warehouse}/fact_hours").drop("load")
-    return quarantine.exclude_hours(fact, hours, ts="event_timestamp").select(*fact_ops.FACT_COLUMNS)
+        landed = landed.join(spark.read.parquet(ledger_path), "source_file", "left_anti")
+    files, count = snapshot_counted(landed)
+    if count:
+        load = f"load-{uuid.uuid4().hex}"
+        rows = staging.stage_events(raw.join(files, "source_file", "left_semi")).select(MODEL_COLUMNS)
+        rows.write.parquet(f"{warehouse}/fact_rows/load={load}")
+        _record_load(files, load, ledger_path)
+    return count
+
+
+def read_appended_fact(spark: SparkSession, warehouse: str, wh: Warehouse) -> DataFrame:
+    """The appended fact with the current quarantine and keys."""
+    loads = spark.read.parquet(f"{warehouse}/fact_ledger").select("load").distinct()
+    rows = spark.read.parquet(f"{warehouse}/fact_rows").join(loads, "load", "left_semi")
+    return fact_ops.fact_events(rows, wh.quarantined_hours, wh.dim_actor, wh.dim_repo, wh.dim_date)
 
 
 INCREMENTAL_FACT_APPEND_SQL = model_sql("SELECT * FROM fact")
@@ -128,7 +142,7 @@ def incremental_fact_append(spark: SparkSession, root: str, split_day: str = "20
     warehouse = fresh_folder(spark, "fact-append")
     raw = tables.raw_events(spark, root)
     first = raw.where(file_date("source_file") <= F.lit(split_day).cast("date"))
-    append_fact_hours(spark, warehouse, first, wh)
-    append_fact_hours(spark, warehouse, raw, wh)
-    append_fact_hours(spark, warehouse, raw, wh)
-    return read_appended_fact(spark, warehouse, wh.quarantined_hours)
+    append_fact_files(spark, warehouse, first)
+    append_fact_files(spark, warehouse, raw)
+    append_fact_files(spark, warehouse, raw)
+    return read_appended_fact(spark, warehouse, wh)

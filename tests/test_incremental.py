@@ -1,10 +1,15 @@
 """Incremental maintenance ends where a full rebuild would."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from hourvault.operators import merges, scd2
+from hourvault.functions.times import file_date
+from hourvault.operators import merges, scd2, staging
 from hourvault.plans import incremental_jobs, loading_jobs
 from hourvault.plans.warehouse import shared_warehouse
+from hourvault.sources import tables
 from hourvault.sources.published import PublishedTable
 from tests.conftest import data_root
 
@@ -14,17 +19,36 @@ def _versions(df):
                    for r in df.collect()))
 
 
-def test_merging_later_rows_into_an_earlier_build_equals_a_rebuild(spark):
-    # a NULL name inside a run is state the published dimension does not keep, so the
-    # equality with a rebuild is checked on named observations
-    staged = shared_warehouse(spark, data_root("sf0.01")).staged_snapshot.where(F.col("repo_name").isNotNull())
-    early = scd2.dim_repo_scd2(staged.where(F.col("created_at") < "2025-02-13"))
+def test_merging_later_files_into_an_earlier_build_equals_a_rebuild(spark):
+    # split by file, so that the later part holds late lines of the earlier hours
+    raw = tables.raw_events(spark, data_root("sf0.01"))
+    staged = staging.stage_events(raw)
+    early = scd2.dim_repo_scd2(staging.stage_events(raw.where(file_date("source_file") < "2025-02-13")))
+    late = staged.where("source_date >= '2025-02-13' AND created_at < '2025-02-12 20:00:00'")
+    assert late.count() > 0
     merged = merges.repo_dim_scd2_merge(early, staged)
     assert _versions(merged) == _versions(scd2.dim_repo_scd2(staged))
-    keys = merged.select("repo_key")
-    assert keys.distinct().count() == keys.count()
-    old_keys = {r[0] for r in early.select("repo_key").collect()}
-    assert old_keys <= {r[0] for r in keys.collect()}
+    assert merged.select("repo_key").distinct().count() == merged.count()
+
+
+def _fact(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_a_stop_before_the_ledger_neither_loses_nor_repeats_rows(spark, scratch, monkeypatch):
+    root = data_root("sf0.001")
+    wh, raw = shared_warehouse(spark, root), tables.raw_events(spark, root)
+    first = raw.where(file_date("source_file") <= "2025-02-11")
+    more = raw.where(file_date("source_file") <= "2025-02-13")
+    incremental_jobs.append_fact_files(spark, scratch, first)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(incremental_jobs, "_record_load", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental_jobs.append_fact_files(spark, scratch, more)
+    assert len(os.listdir(f"{scratch}/fact_rows")) == 2
+    assert incremental_jobs.append_fact_files(spark, scratch, raw) > 0
+    assert incremental_jobs.append_fact_files(spark, scratch, raw) == 0
+    assert _fact(incremental_jobs.read_appended_fact(spark, scratch, wh)) == _fact(wh.fact)
 
 
 def test_merged_versions_tile_time(spark):
