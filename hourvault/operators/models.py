@@ -13,7 +13,7 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvault.functions import payload as P
@@ -76,11 +76,19 @@ def bot_scores(staged: DataFrame, actors: DataFrame, holdout_mod: int = 5) -> Da
     return scored.select("actor_id", vector_to_array("probability")[1].alias("bot_score"))
 
 
+def _earlier(hourly: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
+    """Per key and hour, the logarithm of what was counted in all earlier hours."""
+    before = Window.partitionBy(key).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    return hourly.select(key, "hour", *(F.log1p(F.coalesce(F.sum(count).over(before), F.lit(0))).alias(name)
+                                        for count, name in names.items()))
+
+
 def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """One row per pull request with features at its first opening and whether it closed in time.
 
     The label is NULL when the data ends before the horizon and the pull
-    request has not closed yet (its outcome is unknown).
+    request has not closed yet (its outcome is unknown).  Activity of the
+    repository and the actor counts up to the hour before the opening.
     """
     prs = staged.where((F.col("event_type") == "PullRequestEvent") & F.col("repo_id").isNotNull()
                        & F.col("pr_number").isNotNull() & F.col("created_at").isNotNull())
@@ -95,20 +103,24 @@ def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -
         "repo_id", "pr_number", F.col("o.created_at").alias("opened_at"), F.col("o.actor_id").alias("actor_id"),
         F.coalesce(F.col("o.title_length"), F.lit(0)).cast("double").alias("title_length"), "closed_at")
     data_end = staged.agg(F.max("created_at")).first()[0]
-    repo = staged.where(F.col("repo_id").isNotNull()).groupBy("repo_id").agg(
-        F.log1p(F.count("*")).alias("repo_log_events"), F.log1p(F.count_distinct("actor_id")).alias("repo_log_actors"),
-        F.log1p(F.count_if(F.col("event_type") == "PullRequestEvent")).alias("repo_log_pr_events"))
-    actor = staged.where(F.col("actor_id").isNotNull()).groupBy("actor_id").agg(
-        F.log1p(F.count("*")).alias("actor_log_events"),
-        F.log1p(F.count_if(F.col("pr_action") == "opened")).alias("actor_log_opens"))
+    timed = staged.where("created_at IS NOT NULL").withColumn("hour", hour_of("created_at"))
+    newcomers = (timed.where("repo_id IS NOT NULL AND actor_id IS NOT NULL").groupBy("repo_id", "actor_id")
+                 .agg(F.min("hour").alias("hour")).groupBy("repo_id", "hour").agg(F.count("*").alias("actors")))
+    repo = _earlier(timed.where("repo_id IS NOT NULL").groupBy("repo_id", "hour").agg(
+        F.count("*").alias("events"), F.count_if(F.col("event_type") == "PullRequestEvent").alias("prs"))
+        .join(newcomers, ["repo_id", "hour"], "left"), "repo_id",
+        {"events": "repo_log_events", "actors": "repo_log_actors", "prs": "repo_log_pr_events"})
+    actor = _earlier(timed.where("actor_id IS NOT NULL").groupBy("actor_id", "hour").agg(
+        F.count("*").alias("events"), F.count_if(F.col("pr_action") == "opened").alias("opens")), "actor_id",
+        {"events": "actor_log_events", "opens": "actor_log_opens"})
     bots = actors.select("actor_id", F.coalesce(F.col("is_bot").cast("double"), F.lit(0.0)).alias("actor_is_bot"))
     horizon = F.timestamp_add("HOUR", F.lit(horizon_hours), "opened_at")
     closed_in_time = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")) \
         & (F.col("closed_at") <= horizon)
     label = (F.when(closed_in_time, 1.0)
              .when(horizon <= F.lit(data_end), 0.0))
-    return (per_pr
-            .join(repo, "repo_id", "left").join(actor, "actor_id", "left").join(bots, "actor_id", "left")
+    return (per_pr.withColumn("hour", hour_of("opened_at"))
+            .join(repo, ["repo_id", "hour"], "left").join(actor, ["actor_id", "hour"], "left").drop("hour").join(bots, "actor_id", "left")
             .withColumn("label", label)
             .withColumn("open_hour", F.hour("opened_at").cast("double"))
             .withColumn("open_weekday", F.weekday("opened_at").cast("double"))

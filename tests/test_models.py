@@ -33,6 +33,18 @@ def test_pr_model_beats_chance_on_later_openings(spark):
     assert auc > 0.5
 
 
+def test_later_events_leave_an_opening_unchanged(spark):
+    wh = shared_warehouse(spark, data_root("sf0.01"))
+    columns = ["repo_id", "pr_number", "opened_at", *models.PR_FEATURES]
+
+    def openings(staged):
+        return {tuple(r) for r in models.pr_openings(staged, wh.dim_actor).where("opened_at < '2025-02-13'")
+                .select(columns).collect()}
+
+    known_then = openings(wh.staged.where("created_at < '2025-02-13'"))
+    assert known_then and known_then == openings(wh.staged)
+
+
 def test_forecast_of_a_held_out_day_is_close(spark):
     root = data_root("sf0.1")
     staged = shared_warehouse(spark, root).staged_snapshot
