@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourvault.functions.times import file_date
-from hourvault.operators import profiling, staging
+from hourvault.operators import commits, profiling, staging
 from hourvault.plans.loading_jobs import _FILE_HOUR_OF_SOURCE
-from hourvault.plans.model_jobs import STAGED_SQL, with_ctes
-from hourvault.session import checkpoint_dir, use_utc
+from hourvault.plans.model_jobs import STAGED_LINES_SQL, STAGED_SQL, with_ctes
+from hourvault.session import checkpoint_dir, snapshot, use_utc
 from hourvault.sources import tables
 
 SAMPLE_TYPES = ["PushEvent", "PullRequestEvent"]
@@ -163,3 +163,19 @@ def late_arrival_profile(spark: SparkSession, root: str) -> DataFrame:
     """Lines per file hour by lag, in whole hours, between the event's hour and its file's hour."""
     use_utc(spark)
     return profiling.late_arrival_profile(tables.raw_events(spark, root))
+
+
+PUSH_COMMITS_SQL = with_ctes(STAGED_LINES_SQL, query="""
+SELECT event_id, CAST(i AS INTEGER) AS commit_no, created_at AS pushed_at, actor_id, repo_id,
+       json_extract_string(c, '$.sha') AS sha, json_extract_string(c, '$.author.name') AS author_name,
+       json_extract_string(c, '$.author.email') AS author_email, json_extract_string(c, '$.message') AS message,
+       CAST(json_extract_string(c, '$.distinct') AS BOOLEAN) AS is_distinct
+FROM (SELECT *, unnest(commits) AS c, generate_subscripts(commits, 1) AS i
+      FROM (SELECT *, json_extract(payload_json, '$.commits[*]') AS commits,
+                   row_number() OVER (PARTITION BY event_id ORDER BY file_hour, line_no) AS delivery
+            FROM staged_lines WHERE event_type = 'PushEvent') WHERE delivery = 1)""")
+
+
+def push_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Write the commits of all pushes as a table, for analyses of authorship, and return it."""
+    return snapshot(commits.push_commits(tables.raw_events(spark, root)))

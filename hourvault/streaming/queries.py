@@ -17,24 +17,10 @@ from hourvault.streaming.sinks import ChangelogSink, latest_per_key
 from hourvault.streaming.sources import raw_line_stream
 
 
-# Shuffle partitions of a new streaming query; they also fix its number of state-store
-# partitions for the life of its checkpoint.  None keeps the session's setting.
-STATE_PARTITIONS: int | None = None
-
-
 def _start(writer, checkpoint: str, available_now: bool):
-    """Start a query; the stream runs on a copy of the session's settings taken at start."""
-    spark = SparkSession.getActiveSession()
+    """Start a query. Its first start fixes the number of state partitions: the session's shuffle partitions then."""
     w = writer.option("checkpointLocation", checkpoint)
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    if STATE_PARTITIONS is None or spark is None:
-        return w.start()
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(STATE_PARTITIONS))
-    try:
-        return w.start()
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
 # --- staging ---------------------------------------------------------------------
