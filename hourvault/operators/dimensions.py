@@ -44,12 +44,14 @@ def latest_actor_logins(staged: DataFrame) -> DataFrame:
     """Latest login per non-NULL actor id.
 
     A hash aggregate (partial on the map side, so a hot actor is combined
-    before the shuffle) keeps the maximum of (created_at, login): NULL times
-    rank below every timed row, and ties on time go to the greatest login,
-    NULL logins last.
+    before the shuffle) reduces the rows to each login's latest time; only
+    these few are compared per actor.  The maximum of (created_at, login)
+    wins: NULL times rank below every timed row, and ties on time go to the
+    greatest login, NULL logins last.
     """
     latest = F.max(F.struct(F.col("created_at"), F.col("actor_login")))
     return (staged.where(F.col("actor_id").isNotNull())
+            .groupBy("actor_id", "actor_login").agg(F.max("created_at").alias("created_at"))
             .groupBy("actor_id")
             .agg(latest.alias("m"))
             .select("actor_id", F.col("m.actor_login").alias("actor_login")))

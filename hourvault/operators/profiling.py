@@ -34,18 +34,22 @@ def top_types(distribution: DataFrame, k: int = 5) -> DataFrame:
 
 
 def first_sample_per_type(raw: DataFrame, types: list[str]) -> DataFrame:
-    """The first whole line of each wanted type by (file hour, valid time, id, line_no)."""
+    """The first whole line of each wanted type by (file hour, valid time, id, line_no).
+
+    The lines are compared without their payload; it is fetched for the chosen ones, one per wanted type.
+    """
     lines = parsed_lines(raw).where(F.col("type").isin(types))
     ts = parse_event_time("created_at")
     order = F.struct(
         file_hour("source_file").isNull().alias("a"), file_hour("source_file").alias("b"),
         ts.isNull().alias("c"), ts.alias("d"), F.col("id").isNull().alias("e"), F.col("id").alias("f"),
-        F.col("line_no").alias("g"),
-        F.struct("source_file", "line_no", "id", "created_at", "payload").alias("row"))
-    return (lines.groupBy(F.col("type").alias("event_type"))
-            .agg(F.min(order).alias("m"))
-            .select("event_type", "m.row.source_file", "m.row.line_no", "m.row.id",
-                    "m.row.created_at", "m.row.payload"))
+        F.col("line_no").alias("g"), F.col("source_file").alias("h"))
+    first = (lines.groupBy(F.col("type").alias("event_type")).agg(F.min(order).alias("m"))
+             .select("event_type", F.col("m.h").alias("source_file"), F.col("m.g").alias("line_no")))
+    return (lines.withColumnRenamed("type", "event_type")
+            .join(F.broadcast(first), ["event_type", "source_file", "line_no"])
+            .dropDuplicates(["event_type"])  # a line can be there twice
+            .select("event_type", "source_file", "line_no", "id", "created_at", "payload"))
 
 
 def payload_field_presence(raw: DataFrame, type_a: str, type_b: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourvault.operators import loading
 from hourvault.plans import settings
-from hourvault.session import use_utc
+from hourvault.session import checkpoint_dir, use_utc
 from hourvault.sources import tables
 
 FORCE_RELOAD_LAST_DAY = "2025-02-11"
@@ -50,6 +50,19 @@ def _inputs(spark: SparkSession, root: str):
     return tables.hour_files(spark, root), loading.file_line_counts(raw.select("source_file"))
 
 
+def write_log_snapshot(log: DataFrame, log_root: str) -> str:
+    """Write a load log as a new snapshot folder under ``log_root``; the previous one stays readable."""
+    path = f"{log_root.rstrip('/')}/snapshot={uuid.uuid4().hex}"
+    log.write.parquet(path)
+    return path
+
+
+def _written(log: DataFrame) -> DataFrame:
+    """The log as read back from a new snapshot in the shared folder."""
+    spark = log.sparkSession
+    return spark.read.parquet(write_log_snapshot(log, f"{checkpoint_dir(spark).rstrip('/')}/load_log"))
+
+
 PENDING_HOURS_SQL = f"""WITH {_spine_sql(settings.WEEK_FIRST_DAY, settings.WEEK_LAST_DAY)}
 SELECT s.partition_hour, l.status AS prior_status
 FROM spine s LEFT JOIN load_history l ON l.partition_hour = s.partition_hour
@@ -83,10 +96,10 @@ FORCE_RELOAD_LOG_UPSERT_SQL = (
 def force_reload_log_upsert(spark: SparkSession, root: str, start_date: str = settings.WEEK_FIRST_DAY,
                             end_date: str = FORCE_RELOAD_LAST_DAY,
                             run_time: str = settings.RELOAD_TIME) -> DataFrame:
-    """Reload every hour of the range and merge the outcomes into the log by upsert."""
+    """Reload every hour of the range, merge the outcomes into the log by upsert and write it as a new snapshot."""
     files, counts = _inputs(spark, root)
     attempts = loading.hour_attempts(loading.hour_spine(spark, start_date, end_date), files, counts)
-    return loading.upsert_load_log(tables.load_history(spark, root), attempts, run_time)
+    return _written(loading.upsert_load_log(tables.load_history(spark, root), attempts, run_time))
 
 
 INCREMENTAL_HOURLY_LOAD_SQL = (
@@ -110,8 +123,8 @@ def plan_incremental_load(spark: SparkSession, root: str, start_date: str, end_d
 def incremental_hourly_load(spark: SparkSession, root: str, start_date: str = settings.WEEK_FIRST_DAY,
                             end_date: str = settings.WEEK_LAST_DAY,
                             run_time: str = settings.RUN_TIME) -> DataFrame:
-    """Load the pending hours of the range and return the new load log."""
-    return plan_incremental_load(spark, root, start_date, end_date, run_time)[0]
+    """Load the pending hours of the range and return the new load log, written as a new snapshot."""
+    return _written(plan_incremental_load(spark, root, start_date, end_date, run_time)[0])
 
 
 def incremental_load_summary(spark: SparkSession, root: str, start_date: str = settings.WEEK_FIRST_DAY,
@@ -121,13 +134,6 @@ def incremental_load_summary(spark: SparkSession, root: str, start_date: str = s
     return plan_incremental_load(spark, root, start_date, end_date, run_time)[1]
 
 
-def write_log_snapshot(log: DataFrame, log_root: str) -> str:
-    """Write a load log as a new snapshot folder under ``log_root``; the previous one stays readable."""
-    path = f"{log_root.rstrip('/')}/snapshot={uuid.uuid4().hex}"
-    log.write.parquet(path)
-    return path
-
-
 CLEAR_LOAD_LOG_RANGE_SQL = f"""
 SELECT * FROM load_history
 WHERE NOT (partition_hour >= TIMESTAMP '{CLEAR_FIRST_DAY}'

@@ -26,6 +26,8 @@ def test_restart_after_every_step_gives_the_same_tables(spark):
     assert _report(nightly.nightly_run(spark, root, wh)) == straight
     audit = spark.read.parquet(f"{wh}/audit_log")
     assert audit.count() == 6 and audit.select("check_name").distinct().count() == 6
+    reports = [tuple(r) for r in spark.read.parquet(f"{wh}/load_reports").drop("snapshot").collect()]
+    assert len(reports) == 1 and reports[0][0] == 168 == sum(reports[0][1:])  # loaded, skipped and failed hours
     log = nightly.current_load_log(spark, root, wh)
     assert log.count() == log.select("partition_hour").distinct().count()
     qlog = spark.read.parquet(f"{wh}/quarantine_log")

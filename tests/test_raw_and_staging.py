@@ -4,9 +4,12 @@ import gzip
 import json
 import os
 
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from hourvault.operators import loading, profiling, staging
+from hourvault.sources import raw_json
 from hourvault.sources.raw_json import scan_raw_events
 
 
@@ -114,3 +117,12 @@ def test_hours_load_from_archive_files(spark, scratch):
     spine = loading.hour_spine(spark, "2025-01-04", "2025-01-04").where("partition_hour < '2025-01-04 04:00'")
     got = {r[0].hour: (r["readable"], r["row_count"]) for r in loading.hour_attempts(spine, listing, counts).collect()}
     assert got == {0: (True, 2), 1: (True, 1), 2: (False, None), 3: (False, None)}
+
+
+def test_only_damage_counts_as_an_unreadable_file(spark, monkeypatch):
+    def lost(*_):
+        raise SparkRuntimeException("Job aborted: the cluster is gone")
+
+    monkeypatch.setattr(raw_json, "read_raw_lines", lost)
+    with pytest.raises(SparkRuntimeException):
+        raw_json.count_lines_isolating_failures(spark, ["2025-01-03-4.json.gz"])
