@@ -22,8 +22,9 @@ from hourvault.llm.words import utf8
 UNKNOWN = "und"
 #: Bytes read in one go; longer words are read in pieces of this length.
 SPAN = 24
-#: Bounds of the training sample: labelled texts, and words taken from random places of each.
-SAMPLE_TEXTS, SAMPLE_WORDS = 3000, 60
+#: Bounds of the training sample: labelled texts, the characters read of each, and the words taken at random from these.
+#: Predictions read whole texts.
+SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_WORDS = 3000, 4000, 60
 #: Words whose results a task keeps, and bytes of text it splits at once: both bound its memory.
 CACHED_WORDS, TEXT_AT_ONCE = 300_000, 1_000_000
 _PAD = 256
@@ -220,7 +221,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
         return None
     sample = (known.where(F.xxhash64(key) <= last)
               .select(F.xxhash64(key).alias("draw"), F.sha2(utf8(text), 256).alias("digest"),
-                      F.substring(text, 1, 4000).cast("binary").alias("text"), F.col(label).cast("string").alias("label"))
+                      F.substring(text, 1, SAMPLE_CHARS).cast("binary").alias("text"), F.col(label).cast("string").alias("label"))
               .orderBy("draw", "digest").limit(SAMPLE_TEXTS))
     return train([(bytes(r["text"]), r["label"]) for r in sample.collect()])
 
