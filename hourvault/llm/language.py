@@ -221,7 +221,8 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
         return None
     sample = (known.where(F.xxhash64(key) <= last)
               .select(F.xxhash64(key).alias("draw"), F.sha2(utf8(text), 256).alias("digest"),
-                      F.substring(text, 1, SAMPLE_CHARS).cast("binary").alias("text"), F.col(label).cast("string").alias("label"))
+                      F.substring(text, 1, SAMPLE_CHARS).cast("binary").alias("text"),
+                      F.col(label).cast("string").alias("label"))
               .orderBy("draw", "digest").limit(SAMPLE_TEXTS))
     return train([(bytes(r["text"]), r["label"]) for r in sample.collect()])
 
