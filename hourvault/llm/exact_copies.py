@@ -133,6 +133,13 @@ def _shard(shards: int):
     return F.pmod(F.xxhash64("digest"), F.lit(shards)).cast("int")
 
 
+def split_by_id(digests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lower half of the ids as history, with rows that have none, and the upper half as new rows."""
+    middle = digests.agg(F.expr("percentile_approx(id, 0.5)")).first()[0]
+    old = F.coalesce(F.col("id") <= F.lit(middle), F.lit(True))
+    return digests.where(old), digests.where(~old)
+
+
 def duplicate_groups(history: DataFrame, new: DataFrame) -> DataFrame:
     """Group equal digests over history and new rows, both (id, digest).
 
@@ -149,10 +156,11 @@ def duplicate_groups(history: DataFrame, new: DataFrame) -> DataFrame:
         return side.groupBy("digest").agg(F.max(F.coalesce("id", lowest)).alias("keep_id"),
                                           F.count("*").alias("group_size"))
 
-    old = snapshot(grouped(history))
-    shards = old.count() // SHARD_DIGESTS + 1
+    old, fresh = snapshot(grouped(history)), snapshot(grouped(new))
+    # the larger side sets the number, so a shard stays small whichever side has grown
+    shards = max(old.count(), fresh.count()) // SHARD_DIGESTS + 1
     index = snapshot(build_index(old, shards))
-    groups = merge_with_index(index, grouped(new), shards)
+    groups = merge_with_index(index, fresh, shards)
     return (history.unionByName(new).join(groups, "digest")
             .select("id", "digest", F.nullif("keep_id", lowest).alias("keep_id"), "group_size",
                     (F.coalesce("id", lowest) == F.col("keep_id")).alias("kept")))

@@ -92,7 +92,5 @@ def identify_languages(spark: SparkSession, root: str) -> DataFrame:
 def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Group equal documents: the lower half of the ids is the history, the upper half comes in new."""
     digests = snapshot(exact_copies.text_digests(_table(spark, root, "documents")))
-    middle = digests.agg(F.expr("percentile_approx(id, 0.5)")).first()[0]
-    old = F.coalesce(F.col("id") <= F.lit(middle), F.lit(True))
-    return exact_copies.duplicate_groups(digests.where(old), digests.where(~old)).select(
+    return exact_copies.duplicate_groups(*exact_copies.split_by_id(digests)).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
