@@ -227,6 +227,11 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     return train([(bytes(r["text"]), r["label"]) for r in sample.collect()])
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text can be in a language at all; false for NULL."""
+    return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
+
+
 _readers: dict[int, WordLabels] = {}
 
 
@@ -258,6 +263,5 @@ def with_language(docs: DataFrame, net: ByteGru | None, text: str = "text", into
             found = np.concatenate(pooled) if pooled else np.zeros((0, len(names)))
             yield pd.DataFrame({"lang_pred": names[found.argmax(axis=1)], "score": np.clip(found.max(axis=1), 0, 1)})
 
-    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return (docs.withColumn(into, predict(utf8(text)))
-            .withColumn(into, F.when(lettered, F.col(into)).otherwise(nothing)))
+            .withColumn(into, F.when(has_letter(text), F.col(into)).otherwise(nothing)))
