@@ -85,37 +85,40 @@ def _node(value: Column, weights: Mapping[str, float]) -> Column:
     return F.when(value.isin(named), value).otherwise(F.lit(OTHER)) if named else F.lit(OTHER)
 
 
-def count_tokens(docs: DataFrame, mixture: Mixture, vocabulary: str, key: str = "doc_id") -> DataFrame:
-    """(doc_id, domain, language, source, tokens) with the names of the tree's nodes."""
+def count_tokens(docs: DataFrame, mixture: Mixture, vocabulary: str, key: str = "doc_id",
+                 row: str | None = None) -> DataFrame:
+    """(doc_id, row, domain, language, source, tokens) with the names of the tree's nodes."""
     domain = F.lit(OTHER)
     for source, name in mixture.domains.items():
         domain = F.when(F.col("source") == source, F.lit(name)).otherwise(domain)
-    schema = pa.schema([("doc_id", pa.int64()), ("domain", pa.string()), ("language", pa.string()),
+    schema = pa.schema([("doc_id", pa.int64()), ("row", pa.int64()), ("domain", pa.string()), ("language", pa.string()),
                         ("source", pa.string()), ("tokens", pa.int64())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(vocabulary)
         return in_batches(((*names, len(tokens.encode(t)) // 4) for *names, t in rows(batches)), schema)
 
-    return docs.select(F.col(key).cast("long").alias("doc_id"), _node(domain, mixture.domain_weights).alias("domain"),
+    return docs.select(F.col(key).cast("long").alias("doc_id"), (F.col(row) if row else F.lit(None)).cast("long").alias("row"),
+                       _node(domain, mixture.domain_weights).alias("domain"),
                        _node(F.col("lang"), mixture.language_weights).alias("language"),
                        _node(F.col("source"), mixture.source_weights).alias("source"), utf8("text")).mapInArrow(
-        count, "doc_id long, domain string, language string, source string, tokens long")
+        count, "doc_id long, row long, domain string, language string, source string, tokens long")
 
 
 def mix_sources(docs: DataFrame, mixture: Mixture, share: float, max_epochs: int = 1, seed: int = 17,
-                vocabulary: str | None = None, key: str = "doc_id") -> DataFrame:
+                vocabulary: str | None = None, key: str = "doc_id", row: str | None = None) -> DataFrame:
     """Choose documents so that tokens follow the mixture: (doc_id, domain, language, source, tokens, epochs).
 
     ``share`` is the budget as a share of all tokens.  ``epochs`` says how often a document is read, at most ``max_epochs``;
     rows that are not read are left out.  Whole epochs come first; in the last one, a leaf reads
     the documents that start before its budget ends, in an order that ``seed`` and the epoch set.
     Texts without tokens are never read.  NULL languages and sources belong to ``*``;
-    a row with a NULL id is treated like any other.
+    a row with a NULL id is treated like any other.  ``row`` names a column of numbers that tell such rows apart;
+    it is returned too, as ``row``.
     """
     spark = docs.sparkSession
     leaf = ["domain", "language", "source"]
-    counted = snapshot(count_tokens(docs, mixture, read_vocabulary(vocabulary or vocabulary_path()), key)
+    counted = snapshot(count_tokens(docs, mixture, read_vocabulary(vocabulary or vocabulary_path()), key, row)
                        .where("tokens > 0"))
     totals = {tuple(r[:3]): r[3] for r in counted.groupBy(*leaf).agg(F.sum("tokens")).collect()}
     budgets = leaf_budgets(share * sum(totals.values()), mixture.levels(),
@@ -124,7 +127,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, share: float, max_epochs: int
         [(*path, int(b // totals[path]), float(b % totals[path])) for path, b in budgets.items()],
         "domain string, language string, source string, whole int, rest double")
     # a leaf's seeded order is cut into ranges: sums place all ranges, and only the one the budget ends in is sorted
-    draw = F.xxhash64(F.lit(seed), "whole", "doc_id")
+    draw = F.xxhash64(F.lit(seed), "whole", F.coalesce("doc_id", "row"))
     drawn = (counted.join(F.broadcast(plan), leaf).withColumn("draw", draw)
              .withColumn("range", F.shiftrightunsigned("draw", 64 - RANGES.bit_length() + 1)))
     sums = drawn.groupBy(*leaf, "range").agg(F.sum("tokens").alias("in_range"))
@@ -134,9 +137,9 @@ def mix_sources(docs: DataFrame, mixture: Mixture, share: float, max_epochs: int
     placed = drawn.join(F.broadcast(before), [*leaf, "range"])
     clear = (placed.where("before + in_range <= rest OR before >= rest")
              .withColumn("again", (F.col("before") < F.col("rest")).cast("int")))
-    within = Window.partitionBy(*leaf, "range").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*leaf, "range").orderBy("draw", "doc_id", "row").rowsBetween(Window.unboundedPreceding, -1)
     edge = (placed.where("before + in_range > rest AND before < rest")
             .withColumn("again", (F.col("before") + F.coalesce(F.sum("tokens").over(within), F.lit(0))
                                   < F.col("rest")).cast("int")))
     return (clear.unionByName(edge).withColumn("epochs", F.col("whole") + F.col("again")).where("epochs > 0")
-            .select("doc_id", *leaf, "tokens", "epochs"))
+            .select("doc_id", *["row"] * bool(row), *leaf, "tokens", "epochs"))
