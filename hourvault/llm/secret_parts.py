@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_IS = r"""["']?\x20*[:=]\x20*["']?"""
 #: Secrets by their form: pattern, the group whose length counts, and its least length.
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
@@ -22,7 +23,11 @@ STRONG = {
 #: Weak parts of a credential: who, with what secret, and where.
 WEAK = {
     "identifier": r"""(?i)\b(?:user(?:name)?|login|account|client_?id)["']?\x20*[:=]\x20*["']?[A-Za-z0-9_.@-]{3,}""",
-    "secret_part": r"""(?i)\b(?:pass|pwd|passphrase|credential|auth|key)["']?\x20*[:=]\x20*["']?[^\s"',;]{4,}""",
+    # the name may end a longer one, as in db_password or SecretKey; what ``assign`` reports is left to it
+    "secret_part": r"(?i)(?:\b|(?<=_)|(?-i:(?<=[A-Za-z0-9])(?=[A-Z][a-z])))"
+                   r"(?!(?:password|passwd|secret|token|api_?key|(?<=api_?)key)" + _IS + r"[A-Za-z0-9+/_.=-]{8})"
+                   r"(?:pass(?:word|wd|phrase)?|pwd|credential|auth|secret|token|(?:api_?)?key)" + _IS
+                   + r"""[^\s"',;]{4,}""",
     "endpoint": r"""(?i)\b(?:https?|s?ftp|ssh|s3|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+""",
 }
 KINDS = [*STRONG, *WEAK]
@@ -86,6 +91,9 @@ def link_parts(spans: DataFrame) -> DataFrame:
         start = F.when(F.col("kind").isin([KINDS.index(o) for o in others]), F.col("start"))
         near = F.least(F.col("start") - F.max(start).over(earlier), F.min(start).over(later) - F.col("start"))
         linked = linked | ((F.col("kind") == KINDS.index(kind)) & F.coalesce(near <= SCOPE, F.lit(False)))
+    # a part inside an assigned secret is reported with it
+    assigned = F.max(F.when(F.col("kind") == KINDS.index("assign"), F.col("end"))).over(earlier)
+    linked = linked & ~F.coalesce((F.col("kind") == KINDS.index("secret_part")) & (assigned >= F.col("end")), F.lit(False))
     return spans.withColumn("linked", linked).withColumn("kind", F.when(F.col("linked"), F.col("kind"))).drop("linked")
 
 
