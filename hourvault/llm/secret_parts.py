@@ -36,7 +36,7 @@ SIGNS = {"access": ["AKIA"], "endpoint": ["://"], "hex": [""]}
 #: The kinds that complete a weak part.
 COMPLEMENTS = {
     "identifier": ["secret_part", "assign", "hex"],
-    "secret_part": ["identifier", "access"],
+    "secret_part": ["identifier", "access", "endpoint"],
     "endpoint": ["secret_part", "assign", "access"],
 }
 #: Characters between the starts of two parts of one credential.
