@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvault.llm.words import utf8
@@ -25,6 +25,9 @@ SPAN = 24
 #: Bounds of the training sample: labelled texts, the characters read of each, and the words taken at random from these.
 #: Predictions read whole texts.
 SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_WORDS = 3000, 4000, 60
+#: The labels share the texts evenly, within these bounds for each. Up to 1000, Spark cuts a label's rows before it
+#: shuffles them.
+LEAST_TEXTS, MOST_TEXTS = 50, 1000
 #: Words whose results a task keeps, and bytes of text it splits at once: both bound its memory.
 CACHED_WORDS, TEXT_AT_ONCE = 300_000, 1_000_000
 _PAD = 256
@@ -211,20 +214,25 @@ def held_out(key: str | Column = "doc_id") -> Column:
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> ByteGru | None:
     """Train on a bounded sample of the labelled documents that are not held out.
 
-    The sample is ``SAMPLE_TEXTS`` documents with the lowest hash of their id; None if there are no labelled words.
+    The sample has the documents with the lowest hashes of their ids within each label, so rare languages are learned
+    too; None if there are no labelled words.
     """
-    known = docs.where(~held_out(key) & F.col(label).isNotNull() & (F.length(text) > 0))
-    picked = (known.select(F.xxhash64(key).alias("draw"), F.col(key).cast("string").alias("key"))
-              .orderBy("draw", "key").limit(SAMPLE_TEXTS))
-    last = picked.agg(F.max("draw")).first()[0]
-    if last is None:
-        return None
-    sample = (known.where(F.xxhash64(key) <= last)
-              .select(F.xxhash64(key).alias("draw"), F.sha2(utf8(text), 256).alias("digest"),
-                      F.substring(text, 1, SAMPLE_CHARS).cast("binary").alias("text"),
-                      F.col(label).cast("string").alias("label"))
-              .orderBy("draw", "digest").limit(SAMPLE_TEXTS))
-    return train([(bytes(r["text"]), r["label"]) for r in sample.collect()])
+    labels = docs.where(F.col(label).isNotNull()).select(label).distinct().count()
+    each = min(max(SAMPLE_TEXTS // max(labels, 1), LEAST_TEXTS), MOST_TEXTS)
+    known = (docs.where(~held_out(key) & F.col(label).isNotNull() & (F.length(text) > 0))
+             .select(F.col(label).cast("string").alias("label"), F.xxhash64(key).alias("draw"),
+                     F.col(key).cast("string").alias("key"), F.col(text).alias("text")))
+
+    def lowest(rows: DataFrame, then: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("label").orderBy("draw", then))
+        return rows.withColumn("place", place).where(F.col("place") <= each)
+
+    last = lowest(known.select("label", "draw", "key"), "key").groupBy("label").agg(F.max("draw").alias("last"))
+    drawn = (known.join(F.broadcast(last), "label").where("draw <= last")
+             .select("label", "draw", F.sha2(utf8("text"), 256).alias("digest"),
+                     F.substring("text", 1, SAMPLE_CHARS).cast("binary").alias("text")))
+    sample = lowest(drawn, "digest").orderBy("draw", "digest", "label").collect()
+    return train([(bytes(r["text"]), r["label"]) for r in sample]) if sample else None
 
 
 def has_letter(text: str) -> Column:
