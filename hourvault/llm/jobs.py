@@ -18,9 +18,10 @@ URL_RULES = [
     url_rules.UrlRule(url_rules.ALLOW, "org", "/fr/"),
 ]
 #: One source holds a third of all rows; it is a domain of its own and gets a third of the tokens at most.
+#: Every known source has its own weight, so a large one can't take the share of the small ones.
 MIXTURE = mixing.Mixture(domain_weights={"crawl": 1.0, mixing.OTHER: 2.0},
                          language_weights={"en": 5.0, "de": 2.0, "fr": 2.0, "es": 1.0, mixing.OTHER: 0.5},
-                         source_weights={"src1": 2.0, "src2": 2.0, mixing.OTHER: 17.0},
+                         source_weights={f"src{n}": 2.0 if n in (1, 2) else 1.0 for n in range(20)} | {mixing.OTHER: 1.0},
                          domains={"src0": "crawl"})
 
 
