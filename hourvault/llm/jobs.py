@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourvault.llm import (cap_filters, exact_copies, language, mixing, near_copies, packing, repeats, secret_parts,
-                           url_rules, warc)
+from hourvault.llm import (cap_filters, exact_copies, language, mixing, near_copies, packing, quality, repeats,
+                           secret_parts, url_rules, warc)
 from hourvault.session import checkpoint_dir, snapshot
 
 URL_RULES = [
@@ -95,3 +95,12 @@ def group_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     digests = snapshot(exact_copies.text_digests(_table(spark, root, "documents")))
     return exact_copies.duplicate_groups(*exact_copies.split_by_id(digests)).select(
         F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def score_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document by a machine fitted to the quality labels of those not held out."""
+    docs, metadata = _table(spark, root, "documents"), ["n_chars"]
+    machine = quality.learn_quality(docs, _table(spark, root, "labels"), ~language.held_out(), metadata=metadata)
+    return quality.with_quality(docs, machine, metadata=metadata).select(
+        F.col("id").alias("doc_id"), language.held_out("id").alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
