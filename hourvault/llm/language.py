@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvault.llm.words import utf8
+from hourvault.llm.words import kept_in_worker, utf8
 
 UNKNOWN = "und"
 #: Bytes read in one go; longer words are read in pieces of this length.
@@ -240,9 +240,6 @@ def has_letter(text: str) -> Column:
     return F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
 
 
-_readers: dict[int, WordLabels] = {}
-
-
 def with_language(docs: DataFrame, net: ByteGru | None, text: str = "text", into: str = "language") -> DataFrame:
     """Add a struct (lang_pred, score): the most probable language of the whole text and its probability.
 
@@ -255,9 +252,7 @@ def with_language(docs: DataFrame, net: ByteGru | None, text: str = "text", into
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if number not in _readers:
-            _readers.clear()
-            _readers[number] = WordLabels(net)
+        reader = kept_in_worker(("languages", number), lambda: WordLabels(net))
         names = np.array(net.languages, object)
         for texts in batches:
             values, pooled, start = texts.tolist(), [], 0
@@ -266,7 +261,7 @@ def with_language(docs: DataFrame, net: ByteGru | None, text: str = "text", into
                 while end < len(values) and size < TEXT_AT_ONCE:
                     size += len(values[end])
                     end += 1
-                pooled.append(_readers[number].pool(values[start:end]))
+                pooled.append(reader.pool(values[start:end]))
                 start = end
             found = np.concatenate(pooled) if pooled else np.zeros((0, len(names)))
             yield pd.DataFrame({"lang_pred": names[found.argmax(axis=1)], "score": np.clip(found.max(axis=1), 0, 1)})

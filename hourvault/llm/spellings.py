@@ -19,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.llm.words import CACHED_WORDS, in_batches, rows
+from hourvault.llm.words import in_batches, rows
 from hourvault.session import snapshot
 
 #: Words of an index, about, and words looked up at once: both bound a task's memory.
 INDEX_WORDS, LOOKED_UP = 1 << 15, 1 << 12
+#: Different words that a task counts before it hands the counts on.
+COUNTED = 500_000
 #: Latin-1 letters, A to Z made small; every other character separates words.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
 _COUNTS = pa.schema([("word", pa.string()), ("n", pa.int64())])
@@ -45,7 +47,7 @@ def count_words(docs: DataFrame, text: str = "text", least_length: int = 5, leas
             words: Counter[bytes] = Counter()
             for (value,) in rows(batches):
                 words.update(latin_words(value).split())
-                if len(words) > CACHED_WORDS:
+                if len(words) > COUNTED:
                     yield from ((w.decode("latin-1"), n) for w, n in words.items() if len(w) >= least_length)
                     words.clear()
             yield from ((w.decode("latin-1"), n) for w, n in words.items() if len(w) >= least_length)

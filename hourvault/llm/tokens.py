@@ -7,13 +7,17 @@ ids of a text are the ids of its words in order.  Only that kind of tokenizer ma
 from __future__ import annotations
 
 import os
+import zlib
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-from hourvault.llm.words import CACHED_WORDS
+from hourvault.llm.words import RecentWords, kept_in_worker
 
 VOCABULARY = "word_bpe_49k.json"
+_SIGNS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+#: Last UTF-8 bytes of the two signs among the accented Latin letters, which all begin with C3.
+_TIMES_DIVIDED = b"\x97\xb7"
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -21,42 +25,33 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY)
 
 
-class WordTokens(dict):
+class WordTokens(RecentWords):
     """Maps a word (UTF-8 bytes) to its token ids as little-endian 32-bit bytes."""
 
     def __init__(self, vocabulary: str):
         """``vocabulary`` is the text of a tokenizer file."""
-        super().__init__()
+        super().__init__(self.look_up)
         self.tokenizer = Tokenizer.from_str(vocabulary)
 
-    def __missing__(self, word: bytes) -> bytes:
-        # a comma or full stop after a letter or digit is a token of its own: the word before it is looked up alone
-        if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalnum():
-            ids = self[word[:-1]] + self[word[-1:]]
-        else:
-            ids = np.array(self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids,
-                           "<u4").tobytes()
-        self[word] = ids
-        return ids
+    def look_up(self, word: bytes) -> bytes:
+        # signs after a letter or digit are tokens of their own: the word before them is looked up alone
+        stem = word.rstrip(_SIGNS)
+        letter = stem[-1:].isalnum() or stem[-2:-1] == b"\xc3" and stem[-1] not in _TIMES_DIVIDED
+        if letter and len(stem) < len(word):
+            return self[stem] + self[word[len(stem):]]
+        return array("I", self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: bytes) -> bytes:
         """Token ids of a text as little-endian 32-bit bytes."""
-        if len(self) > CACHED_WORDS:
-            self.clear()
+        self.forget()
         # letters are lower-cased by the vocabulary anyway; markers like <|endoftext|> are not
         words = text.split() if b"<|" in text else text.lower().split()
         return b"".join(map(self.__getitem__, words))
 
 
-_loaded: dict[str, WordTokens] = {}
-
-
 def word_tokens(vocabulary: str) -> WordTokens:
-    """One encoder per worker process and vocabulary."""
-    if vocabulary not in _loaded:
-        _loaded.clear()
-        _loaded[vocabulary] = WordTokens(vocabulary)
-    return _loaded[vocabulary]
+    """One encoder per worker process, kept for the next task with the same vocabulary."""
+    return kept_in_worker(("tokens", zlib.crc32(vocabulary.encode())), lambda: WordTokens(vocabulary))
 
 
 def read_vocabulary(path: str) -> str:

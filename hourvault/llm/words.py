@@ -7,7 +7,7 @@ which is how ``bytes.split()`` cuts.  ``bytes.lower()`` changes A to Z only.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,19 +15,46 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Distinct words a task keeps hashed before it starts afresh (about 100 MB).
-CACHED_WORDS = 1_000_000
+#: Words met lately whose values a worker keeps, twice over at most (about 200 MB).
+CACHED_WORDS = 500_000
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+class RecentWords(dict):
+    """Values of words, computed when first met; those not met for long are forgotten."""
+
+    def __init__(self, compute: Callable[[bytes], object]):
+        super().__init__()
+        self.compute, self.older = compute, {}
+
+    def __missing__(self, word: bytes) -> object:
+        value = self.older.get(word)
+        if value is None:
+            value = self.compute(word)
+        self[word] = value
         return value
 
+    def forget(self) -> None:
+        """Between texts: once enough words are there, only these stay, and only until as many others have been met."""
+        if len(self) > CACHED_WORDS:
+            self.older = self.copy()
+            self.clear()
+
+
+_kept: list = [None, None]
 
-_hashes = _WordHashes()
+
+def kept_in_worker(key: object, make: Callable[[], object]) -> object:
+    """What ``make`` returned for this key.
+
+    A Python worker serves one stage after another, so it keeps one such value only: whoever needs its own drops the last.
+    """
+    if _kept[0] != key:
+        _kept[:] = None, None
+        pa.default_memory_pool().release_unused()
+        _kept[:] = key, make()
+    return _kept[1]
 
 
 def utf8(text: str | Column) -> Column:
@@ -37,9 +64,9 @@ def utf8(text: str | Column) -> Column:
 
 def hash_words(words: list[bytes]) -> np.ndarray:
     """One 64-bit hash per word."""
-    if len(_hashes) > CACHED_WORDS:
-        _hashes.clear()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words))
+    hashes = kept_in_worker("word hashes", lambda: RecentWords(xxhash.xxh3_64_intdigest))
+    hashes.forget()
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
