@@ -13,7 +13,7 @@ from hourvault.operators import merges, staging
 from hourvault.plans.model_jobs import DIM_ACTOR_SQL_CTE, DIM_REPO_SQL_CTE, STAGED_SQL, model_sql, with_ctes
 from hourvault.plans.publishing import fresh_folder
 from hourvault.plans.warehouse import MODEL_COLUMNS, Warehouse, shared_warehouse
-from hourvault.session import path_exists, snapshot_counted, use_utc
+from hourvault.session import has_data, snapshot, snapshot_counted, use_utc
 from hourvault.sources import tables
 from hourvault.sources.published import PublishedTable
 
@@ -33,21 +33,23 @@ FROM (SELECT actor_id, arg_min(actor_key, (actor_key, actor_login, is_bot)) AS a
 FULL JOIN dim_actor b ON k.actor_id = b.actor_id""")
 
 
-def actor_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Type-1 upsert of the fresh actor dimension into the published one, keeping existing keys."""
-    published = tables.actor_dim_published(spark, root)
-    return merges.actor_dim_upsert(published, shared_warehouse(spark, root).dim_actor)
+def _merged_actors(spark: SparkSession, root: str) -> DataFrame:
+    return merges.actor_dim_upsert(tables.actor_dim_published(spark, root), shared_warehouse(spark, root).dim_actor)
 
 
 def publish_actor_dim(spark: SparkSession, root: str, dims_root: str) -> int:
     """Merge the fresh actor dimension into the published one and commit it as a new version."""
-    merged = actor_dim_upsert(spark, root).drop("change")
-    return PublishedTable(spark, dims_root, "dim_actor").publish(merged)
+    return PublishedTable(spark, dims_root, "dim_actor").publish(_merged_actors(spark, root).drop("change"))
 
 
-def publish_repo_dim(spark: SparkSession, root: str, dims_root: str) -> int:
-    """Extend the published repository dimension and commit it as a new version."""
-    return PublishedTable(spark, dims_root, "dim_repo").publish(repo_dim_scd2_merge(spark, root))
+def actor_dim_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Type-1 upsert of the fresh actor dimension into the published one, keeping existing keys.
+
+    The result is published as a new version; returned are its rows, each with what changed.
+    """
+    merged = snapshot(_merged_actors(spark, root))
+    PublishedTable(spark, fresh_folder(spark, "dimensions"), "dim_actor").publish(merged.drop("change"))
+    return merged
 
 
 PUBLISHED_ACTOR_DIM_DIFF_SQL = with_ctes(STAGED_SQL, DIM_ACTOR_SQL_CTE, query="""
@@ -88,10 +90,17 @@ FROM repo_next n LEFT JOIN kept_keys k
   ON n.repo_id = k.repo_id AND n.run = k.run AND n.repo_name IS NOT DISTINCT FROM k.repo_name""")
 
 
+def publish_repo_dim(spark: SparkSession, root: str, dims_root: str) -> int:
+    """Extend the published repository dimension by the names in the landed lines and commit it as a new version."""
+    merged = merges.repo_dim_scd2_merge(tables.repo_dim_published(spark, root), shared_warehouse(spark, root).staged_snapshot)
+    return PublishedTable(spark, dims_root, "dim_repo").publish(merged)
+
+
 def repo_dim_scd2_merge(spark: SparkSession, root: str) -> DataFrame:
-    """The published type-2 repository dimension extended with the names seen in the landed lines."""
-    published = tables.repo_dim_published(spark, root)
-    return merges.repo_dim_scd2_merge(published, shared_warehouse(spark, root).staged_snapshot)
+    """The published type-2 repository dimension extended with the names seen in the landed lines, as published anew."""
+    folder = fresh_folder(spark, "dimensions")
+    publish_repo_dim(spark, root, folder)
+    return PublishedTable(spark, folder, "dim_repo").read()
 
 
 # --- appending fact hours exactly once -------------------------------------------------
@@ -110,7 +119,7 @@ def append_fact_files(spark: SparkSession, warehouse: str, raw: DataFrame) -> in
     """
     ledger_path = f"{warehouse}/fact_ledger"
     landed = raw.select("source_file").distinct()
-    if path_exists(spark, ledger_path):
+    if has_data(spark, ledger_path):
         landed = landed.join(spark.read.parquet(ledger_path), "source_file", "left_anti")
     files, count = snapshot_counted(landed)
     if count:

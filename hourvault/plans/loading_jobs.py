@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hourvault.operators import loading
 from hourvault.plans import settings
-from hourvault.session import checkpoint_dir, use_utc
+from hourvault.session import checkpoint_dir, snapshot, use_utc
 from hourvault.sources import tables
 
 FORCE_RELOAD_LAST_DAY = "2025-02-11"
@@ -57,10 +57,17 @@ def write_log_snapshot(log: DataFrame, log_root: str) -> str:
     return path
 
 
-def _written(log: DataFrame) -> DataFrame:
-    """The log as read back from a new snapshot in the shared folder."""
+def _written(log: DataFrame, report: DataFrame | None = None) -> DataFrame:
+    """The log as read back from a new snapshot in the shared folder.
+
+    A report on the run goes to a folder of the same name under ``load_reports``.
+    """
     spark = log.sparkSession
-    return spark.read.parquet(write_log_snapshot(log, f"{checkpoint_dir(spark).rstrip('/')}/load_log"))
+    folder = checkpoint_dir(spark).rstrip("/")
+    path = write_log_snapshot(log, f"{folder}/load_log")
+    if report is not None:
+        report.write.parquet(f"{folder}/load_reports/{path.rsplit('/', 1)[-1]}")
+    return spark.read.parquet(path)
 
 
 PENDING_HOURS_SQL = f"""WITH {_spine_sql(settings.WEEK_FIRST_DAY, settings.WEEK_LAST_DAY)}
@@ -116,15 +123,18 @@ def plan_incremental_load(spark: SparkSession, root: str, start_date: str, end_d
     log = tables.load_history(spark, root)
     spine = loading.hour_spine(spark, start_date, end_date)
     pending = loading.pending_hours(spine, log)
-    attempts = loading.hour_attempts(pending.select("partition_hour"), files, counts)
+    attempts = snapshot(loading.hour_attempts(pending.select("partition_hour"), files, counts))
     return loading.upsert_load_log(log, attempts, run_time), loading.load_summary(spine, pending, attempts)
 
 
 def incremental_hourly_load(spark: SparkSession, root: str, start_date: str = settings.WEEK_FIRST_DAY,
                             end_date: str = settings.WEEK_LAST_DAY,
                             run_time: str = settings.RUN_TIME) -> DataFrame:
-    """Load the pending hours of the range and return the new load log, written as a new snapshot."""
-    return _written(plan_incremental_load(spark, root, start_date, end_date, run_time)[0])
+    """Load the pending hours of the range and return the new load log, written as a new snapshot.
+
+    The numbers of hours in the range, loaded, skipped and failed are written beside it.
+    """
+    return _written(*plan_incremental_load(spark, root, start_date, end_date, run_time))
 
 
 def incremental_load_summary(spark: SparkSession, root: str, start_date: str = settings.WEEK_FIRST_DAY,
@@ -142,9 +152,12 @@ WHERE NOT (partition_hour >= TIMESTAMP '{CLEAR_FIRST_DAY}'
 
 def clear_load_log_range(spark: SparkSession, root: str, start_date: str = CLEAR_FIRST_DAY,
                          end_date: str = CLEAR_LAST_DAY) -> DataFrame:
-    """The load log without the hours of the date range, so they are loaded again."""
+    """The load log without the hours of the date range, so they are loaded again, written as a new snapshot.
+
+    The number of removed rows is written beside it.
+    """
     use_utc(spark)
-    return loading.clear_range(tables.load_history(spark, root), start_date, end_date)[0]
+    return _written(*loading.clear_range(tables.load_history(spark, root), start_date, end_date))
 
 
 def clear_load_log_report(spark: SparkSession, root: str, start_date: str = CLEAR_FIRST_DAY,

@@ -19,7 +19,7 @@ from hourvault.plans.model_jobs import model_sql
 from hourvault.plans.serving_jobs import (PR_MERGE_LATENCY_SQL, STARS_PER_DAY_SQL, TOP_EVENT_TYPES_SQL,
                                           WEEKLY_ACTIVE_REPOS_SQL)
 from hourvault.plans.warehouse import Warehouse, shared_warehouse
-from hourvault.session import checkpoint_dir, path_exists, use_utc
+from hourvault.session import checkpoint_dir, has_data, use_utc
 from hourvault.sources import tables
 from hourvault.sources.published import PublishedModel, PublishedTable
 
@@ -51,8 +51,10 @@ def build_star_schema_into(spark: SparkSession, staged: DataFrame, warehouse: st
     use_utc(spark)
     wh = Warehouse(spark, warehouse, calendar_start, calendar_end, staged=staged)
     log_path = f"{warehouse}/quarantine_log"
-    if not path_exists(spark, log_path):
-        history.select("partition_hour", "reason", "detail_count", "quarantined_at").write.parquet(log_path)
+    if not has_data(spark, log_path):
+        # one file, so a stop leaves the whole history or none of it
+        (history.select("partition_hour", "reason", "detail_count", "quarantined_at").coalesce(1)
+         .write.mode("append").parquet(log_path))
     log = spark.read.parquet(log_path)
     new_rows = quarantine.quarantine_log_update(log, wh.duplicate_hours, run_time)
     new_rows.write.mode("append").parquet(log_path)

@@ -85,6 +85,12 @@ def snapshot(df):
     return spark.read.parquet(path)
 
 
+def has_data(spark: SparkSession, path: str) -> bool:
+    """Whether a table's folder holds data files; a write that was stopped leaves only temporary ones."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-*")
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on whatever file system the path names."""
     jvm = spark.sparkContext._jvm

@@ -1,5 +1,7 @@
 """The nightly run survives stops between steps and reruns without double counting."""
 
+import os
+
 import pytest
 
 from hourvault.operators import staging
@@ -51,3 +53,13 @@ def test_a_stop_during_the_build_leaves_the_old_model(spark, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             publishing.build_star_schema_into(spark, staged.limit(5), folder, log)
     assert _report(publishing.model_report(publishing.published_model(spark, folder))) == before
+
+
+def test_a_stop_in_the_first_log_write_is_made_up_for(spark):
+    root = data_root("sf0.001")
+    folder, straight = fresh_folder(spark, "model"), fresh_folder(spark, "model")
+    staged, log = staging.stage_events(tables.raw_events(spark, root)), tables.quarantine_history(spark, root)
+    os.makedirs(f"{folder.removeprefix('file:')}/quarantine_log/_temporary/0")
+    facts = [publishing.build_star_schema_into(spark, staged, f, log).count() for f in (folder, straight)]
+    assert facts[0] == facts[1] > 0
+    assert spark.read.parquet(f"{folder}/quarantine_log").count() == spark.read.parquet(f"{straight}/quarantine_log").count()
