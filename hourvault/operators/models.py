@@ -86,8 +86,9 @@ def _earlier(hourly: DataFrame, key: str, names: dict[str, str]) -> DataFrame:
 def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -> DataFrame:
     """One row per pull request with features at its first opening and whether it closed in time.
 
-    The label is NULL when the data ends before the horizon and the pull
-    request has not closed yet (its outcome is unknown).  Activity of the
+    The label is NULL when the data ends before the horizon, also if the pull
+    request has closed by then: with those that stayed open left out, late
+    openings would look as if most of them closed.  Activity of the
     repository and the actor counts up to the hour before the opening.
     """
     prs = staged.where((F.col("event_type") == "PullRequestEvent") & F.col("repo_id").isNotNull()
@@ -117,8 +118,7 @@ def pr_openings(staged: DataFrame, actors: DataFrame, horizon_hours: int = 24) -
     horizon = F.timestamp_add("HOUR", F.lit(horizon_hours), "opened_at")
     closed_in_time = F.col("closed_at").isNotNull() & (F.col("closed_at") >= F.col("opened_at")) \
         & (F.col("closed_at") <= horizon)
-    label = (F.when(closed_in_time, 1.0)
-             .when(horizon <= F.lit(data_end), 0.0))
+    label = F.when(horizon <= F.lit(data_end), closed_in_time.cast("double"))
     return (per_pr.withColumn("hour", hour_of("opened_at"))
             .join(repo, ["repo_id", "hour"], "left").join(actor, ["actor_id", "hour"], "left").drop("hour").join(bots, "actor_id", "left")
             .withColumn("label", label)

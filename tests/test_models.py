@@ -1,5 +1,7 @@
 """Models evaluated on data they were not trained on."""
 
+import random
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -24,13 +26,34 @@ def test_bot_scores_separate_held_out_actors(spark):
     assert auc >= 0.9
 
 
-def test_pr_model_beats_chance_on_later_openings(spark):
-    root = data_root("sf0.1")
-    scored = model_fit_jobs.pr_close_within_day_model(spark, root)
-    held_out = (scored.where("held_out AND closed_within_day IS NOT NULL")
+def test_pr_model_learns_a_planted_pattern(spark):
+    # made-up openings: bots' pull requests and those of new repositories close within the day, nine times out of ten
+    rng = random.Random(8)
+    rows = []
+    for n in range(1200):
+        features = {f: float(rng.randrange(5)) for f in models.PR_FEATURES} | {"actor_is_bot": float(rng.randrange(2))}
+        quick = features["actor_is_bot"] == 1 or features["repo_log_events"] == 0
+        rows.append((n % 40, n, f"2025-02-1{n % 6}", float(quick == (rng.random() < 0.9)), *features.values()))
+    names = ", ".join(f"{f} double" for f in models.PR_FEATURES)
+    openings = (spark.createDataFrame(rows, f"repo_id long, pr_number long, day string, label double, {names}")
+                .withColumn("opened_at", F.col("day").cast("timestamp")))
+    held_out = (models.pr_close_within_day(openings, "2025-02-14").where("held_out")
                 .withColumn("label", F.col("closed_within_day").cast("double")))
     auc = BinaryClassificationEvaluator(rawPredictionCol="p_close_within_day", labelCol="label").evaluate(held_out)
-    assert auc > 0.5
+    assert held_out.count() > 300 and auc > 0.8
+
+
+def test_pr_model_is_no_worse_than_the_base_rate_where_nothing_can_be_learned(spark):
+    scored = model_fit_jobs.pr_close_within_day_model(spark, data_root("sf0.1")).where("closed_within_day IS NOT NULL")
+    rate = scored.where("NOT held_out").agg(F.avg(F.col("closed_within_day").cast("double"))).first()[0]
+
+    def loss(p):
+        return F.avg(-F.log(F.when(F.col("closed_within_day"), p).otherwise(1 - p)))
+
+    model, base, late = scored.where("held_out").agg(loss(F.col("p_close_within_day")), loss(F.lit(rate)),
+                                                     F.max("opened_at").cast("string")).first()
+    assert model < base + 0.05
+    assert late <= "2025-02-16 00:00:00"  # later openings have no whole day after them
 
 
 def test_later_events_leave_an_opening_unchanged(spark):
