@@ -1,6 +1,7 @@
 """Command line: run warehouse jobs over a landing folder and a warehouse folder.
 
     python -m hourvault nightly --root /data/landing --warehouse /data/wh
+    python -m hourvault nightly --root /data/landing --archive /data/archive --warehouse /data/wh
     python -m hourvault load --root ... --warehouse ... --start 2025-02-10 --end 2025-02-16
     python -m hourvault stage | build | check | serve --root ... --warehouse ...
     python -m hourvault view --warehouse ... --table stars_per_day
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
                                        "clear-log", "profile", "diagnose-actors", "diagnose-repos"])
     p.add_argument("--root", help="landing folder (one Parquet dataset per table)")
     p.add_argument("--warehouse", help="warehouse folder for staged, model, log and serving tables")
+    p.add_argument("--archive", help="folder of hourly .json.gz files; the nightly run loads these instead of the landed table")
     p.add_argument("--start", default=settings.WEEK_FIRST_DAY)
     p.add_argument("--end", default=settings.WEEK_LAST_DAY)
     p.add_argument("--run-time", default=None, help="clock of the run (default: now, UTC)")
@@ -40,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     run_time = a.run_time or _now()
     wh = a.warehouse
     if a.command == "nightly":
-        nightly.nightly_run(spark, a.root, wh, a.start, a.end, run_time, run_time).show()
+        nightly.nightly_run(spark, a.root, wh, a.start, a.end, run_time, run_time, archive=a.archive).show()
     elif a.command == "load":
         name = run_time.replace(" ", "T").replace(":", "")
         nightly.load_step(spark, a.root, wh, a.start, a.end, run_time, name).show()

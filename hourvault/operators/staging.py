@@ -52,6 +52,11 @@ def stage_events(raw: DataFrame) -> DataFrame:
     return flatten_events(usable_lines(raw))
 
 
+def usable_rows(staged: DataFrame) -> DataFrame:
+    """Staged rows without the markers of files that have been staged but have no event."""
+    return staged.where("event_id IS NOT NULL")
+
+
 def write_staged(staged: DataFrame, root: str, dates: list | None = None) -> None:
     """Write staged rows partitioned by ``source_date``, replacing only restaged dates.
 

@@ -112,9 +112,9 @@ class Warehouse:
 _BUILT: dict[tuple, Warehouse] = {}
 
 
-def landing_fingerprint(spark: SparkSession, root: str, names: list[str]) -> tuple:
-    """(files, bytes, newest modification, hash) of the landed tables, listed without reading them."""
-    paths = [tables.table_path(root, n) for n in names]
+def landing_fingerprint(spark: SparkSession, root: str, names: list[str], folders: list[str] | None = None) -> tuple:
+    """(files, bytes, newest modification, hash) of landed tables and further folders, listed without reading them."""
+    paths = [tables.table_path(root, n) for n in names] + (folders or [])
     listing = spark.read.format("binaryFile").load(paths).select("path", "modificationTime", "length")
     row = listing.agg(F.count("*"), F.sum("length"), F.max("modificationTime"),
                       F.sum(F.xxhash64("path", "modificationTime", "length") % 1_000_000_007)).first()
