@@ -15,7 +15,8 @@ from hourvault.operators.scd2 import name_runs, name_versions, scd2_from_version
 from hourvault.session import snapshot
 
 
-def _max_key(df: DataFrame, key: str) -> int:
+def max_key(df: DataFrame, key: str) -> int:
+    """The greatest key given so far, 0 if there is none."""
     return int(df.agg(F.coalesce(F.max(key), F.lit(0))).first()[0])
 
 
@@ -33,7 +34,7 @@ def actor_dim_upsert(published: DataFrame, built: DataFrame) -> DataFrame:
     b = built.select("actor_id", F.col("actor_login").alias("b_login"), F.col("is_bot").alias("b_bot"),
                      F.lit(True).alias("_built"))
     both = kept.join(b, "actor_id", "full")
-    offset = _max_key(published, "actor_key")
+    offset = max_key(published, "actor_key")
     new_ids = both.where(F.col("p_key").isNull()).select("actor_id")
     numbered = add_dense_key(new_ids, "_rank", [F.col("actor_id").asc()], "actor_id") \
         .select("actor_id", (F.col("_rank") + F.lit(offset)).alias("n_key"))
@@ -67,13 +68,14 @@ def actor_dim_diff(published: DataFrame, built: DataFrame) -> DataFrame:
                     "built_login")
 
 
-def repo_dim_scd2_merge(published: DataFrame, observations: DataFrame) -> DataFrame:
+def repo_dim_scd2_merge(published: DataFrame, observations: DataFrame, last_key: int | None = None) -> DataFrame:
     """Extend a type-2 repository dimension with newly staged name observations, late ones included.
 
     A published row says that its repository had its name at ``valid_from``; that is all that is taken from it.
     Versions are built over these and the staged observations together, so the order of arrival doesn't matter.
     A version keeps the smallest published key whose rows all belong to it; versions
-    without such a key are numbered after the greatest published one.
+    without such a key are numbered after the greatest published one, or after ``last_key`` where ``published`` is only
+    a part of the dimension.
     """
     seen = published.select("repo_key", "repo_id", "repo_name", F.col("valid_from").alias("created_at"))
     columns = ["repo_id", "repo_name", "created_at"]
@@ -93,6 +95,6 @@ def repo_dim_scd2_merge(published: DataFrame, observations: DataFrame) -> DataFr
     numbered = add_dense_key(versions.where("repo_key IS NULL"), "_rank",
                              [F.col("repo_id").asc(), F.col("valid_from").asc(), F.col("run").asc(),
                               F.col("repo_name").asc_nulls_last()], "repo_id")
-    fresh = numbered.withColumn("repo_key", F.col("_rank") + F.lit(_max_key(published, "repo_key")))
+    fresh = numbered.withColumn("repo_key", F.col("_rank") + F.lit(max_key(published, "repo_key") if last_key is None else last_key))
     rest = ["repo_key", "repo_id", "repo_name", "valid_from", "valid_to", "is_current"]
     return versions.where("repo_key IS NOT NULL").select(rest).unionByName(fresh.select(rest))

@@ -36,6 +36,22 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def log_duplicate_hours(spark: SparkSession, warehouse: str, history: DataFrame, duplicates: DataFrame,
+                        run_time: str) -> DataFrame:
+    """Append duplicate hours to the warehouse's insert-only quarantine log, once each; returns the log as written.
+
+    ``history`` starts the log where the warehouse has none yet.
+    """
+    log_path = f"{warehouse}/quarantine_log"
+    if not has_data(spark, log_path):
+        # one file, so a stop leaves the whole history or none of it
+        (history.select("partition_hour", "reason", "detail_count", "quarantined_at").coalesce(1)
+         .write.mode("append").parquet(log_path))
+    new_rows = quarantine.quarantine_log_update(spark.read.parquet(log_path), duplicates, run_time)
+    new_rows.write.mode("append").parquet(log_path)
+    return spark.read.parquet(log_path)
+
+
 # --- star schema ----------------------------------------------------------------
 
 def build_star_schema_into(spark: SparkSession, staged: DataFrame, warehouse: str, history: DataFrame,
@@ -50,15 +66,7 @@ def build_star_schema_into(spark: SparkSession, staged: DataFrame, warehouse: st
     """
     use_utc(spark)
     wh = Warehouse(spark, warehouse, calendar_start, calendar_end, staged=staged)
-    log_path = f"{warehouse}/quarantine_log"
-    if not has_data(spark, log_path):
-        # one file, so a stop leaves the whole history or none of it
-        (history.select("partition_hour", "reason", "detail_count", "quarantined_at").coalesce(1)
-         .write.mode("append").parquet(log_path))
-    log = spark.read.parquet(log_path)
-    new_rows = quarantine.quarantine_log_update(log, wh.duplicate_hours, run_time)
-    new_rows.write.mode("append").parquet(log_path)
-    hours = quarantine.logged_hours(spark.read.parquet(log_path))
+    hours = quarantine.logged_hours(log_duplicate_hours(spark, warehouse, history, wh.duplicate_hours, run_time))
     model = published_model(spark, warehouse)
     version = model.new_version()
     folder = model.folder(version)
