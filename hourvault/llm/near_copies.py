@@ -119,7 +119,8 @@ def link_islands(members: DataFrame, threshold_pct: int) -> DataFrame:
     def link(part: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_links(part, threshold_pct) if len(part) > 1 else [], columns=["a", "b"])
 
-    return mine.groupBy("island", "meeting").applyInPandas(link, "a long, b long")
+    # the join has put whole islands into one task; meetings are dealt out anew
+    return mine.repartition("island", "meeting").groupBy("island", "meeting").applyInPandas(link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, threshold_pct: int = 75, key: str = "doc_id",
