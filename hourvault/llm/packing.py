@@ -2,15 +2,15 @@
 
 Pieces of equal length are interchangeable, so the packing is planned on the
 number of pieces of each length, at most one row per possible length however
-large the corpus is.  Best-fit decreasing makes the first plan; a local search then exchanges or moves pieces between
-underfull sequences wherever that makes the fill more uneven, until sequences empty.  The plan
+large the corpus is.  Best-fit decreasing makes the first plan; a local search then moves pieces to the sequences
+they fit best, or exchanges them, wherever that makes the fill more uneven, until sequences empty.  The plan
 comes back as ranges of piece numbers per length, which an equi-join applies to the pieces.
 """
 
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -23,6 +23,8 @@ from hourvault.llm.tokens import read_vocabulary, vocabulary_path, word_tokens
 from hourvault.llm.words import in_batches, rows, utf8
 from hourvault.session import snapshot
 
+#: Full sequences opened for each one that a plan has beyond the lower bound, before the search gives up.
+MOST_OPENED = 256
 END = b"\0\0\0\0"  # token id 0 closes each document
 
 _PIECES = [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
@@ -87,60 +89,126 @@ def best_fit(lengths: dict[int, int], capacity: int) -> Plan:
     return dict(Counter({p: n for plan in room.values() for p, n in plan.items()}))
 
 
-def _better(a: tuple[int, ...], b: tuple[int, ...], capacity: int) -> tuple[tuple[int, ...], tuple[int, ...]] | None:
-    """The change between an emptier sequence ``a`` and a fuller ``b`` that fills ``b`` most, or None.
-
-    Tried are a move, an exchange of one for one and of two for one; each raises the sum of squared fills.
-    """
-    left, best, change = capacity - sum(b), 0, None
-    singles = sorted(set(a))
-    doubles = [(x, y) for i, x in enumerate(a) for y in a[i + 1:]]
-    for back in ((), *((y,) for y in sorted(set(b)))):
-        for given in [(x,) for x in singles] + (doubles if back else []):
-            gain = sum(given) - sum(back)
-            if best < gain <= left:
-                best, change = gain, (given, back)
-    if not change:
+class _Sequences:
+    """A plan whose underfull sequences can be found by their free space and the pieces they hold."""
+
+    def __init__(self, plan: Plan, capacity: int):
+        self.capacity, self.count = capacity, 0
+        self.plan: Counter = Counter()
+        self.free: list[int] = []
+        self.rooms: dict[int, dict[tuple[int, ...], None]] = defaultdict(dict)
+        self.pieces: dict[int, Counter] = defaultdict(Counter)
+        for pattern, n in plan.items():
+            self.add(pattern, n)
+
+    def add(self, pattern: tuple[int, ...], n: int) -> None:
+        """Add ``n`` sequences of a kind; with a negative number, take them away."""
+        if not pattern or not n:
+            return
+        self.count += n
+        new = pattern not in self.plan
+        self.plan[pattern] += n
+        left = self.capacity - sum(pattern)
+        if left and new:
+            if not self.rooms[left]:
+                insort(self.free, left)
+            self.rooms[left][pattern] = None
+            self.pieces[left].update(set(pattern))
+        if not self.plan[pattern]:
+            del self.plan[pattern]
+            if left:
+                del self.rooms[left][pattern]
+                self.pieces[left] = +(self.pieces[left] - Counter(set(pattern)))
+                if not self.rooms[left]:
+                    del self.free[bisect_left(self.free, left)]
+
+    def partner(self, a: tuple[int, ...], left: int, back: tuple[int, ...]) -> tuple[int, ...] | None:
+        """An underfull sequence other than one ``a`` with that much free space and the piece to give back."""
+        return next((b for b in self.rooms[left] if (b != a or self.plan[a] > 1) and all(y in b for y in back)), None)
+
+    def change(self, a: tuple[int, ...]) -> tuple[tuple[int, ...], tuple[int, ...], tuple[int, ...]] | None:
+        """(given, given back, partner): what fills a sequence at least as full as ``a`` best, or None.
+
+        Tried are a move, then an exchange of one for one, then of two for one; each raises the sum of squared fills.
+        """
+        own = self.capacity - sum(a)
+        singles = {(x,) for x in a}
+        doubles = {(x, y) for i, x in enumerate(a) for y in a[i + 1:]}
+        fuller = self.free[:bisect_right(self.free, own)]
+        for groups, exchange in ((singles, False), (singles, True), (doubles, True)):
+            best, least = None, self.capacity
+            for given in sorted(groups, key=lambda g: (-sum(g), g)):
+                size = sum(given)
+                for left in fuller if exchange else fuller[bisect_left(fuller, size):]:
+                    # the smallest piece that makes enough room, so that the partner gains most
+                    back = ()
+                    if exchange:
+                        back = (size - left,) if size - left in self.pieces[left] else (
+                            min((y for y in self.pieces[left] if size - left < y < size), default=0),)
+                        if not back[0]:
+                            continue
+                    after = left - size + sum(back)
+                    if after < least and (partner := self.partner(a, left, back)):
+                        best, least = (given, back, partner), after
+                    if not least or not exchange:
+                        break
+                if not least:
+                    break
+            if best:
+                return best
         return None
-    given, back = change
-    rest_a, rest_b = Counter(a) - Counter(given) + Counter(back), Counter(b) - Counter(back) + Counter(given)
-    return (tuple(sorted(rest_a.elements(), reverse=True)), tuple(sorted(rest_b.elements(), reverse=True)))
 
 
-def local_search(plan: Plan, capacity: int, failures: int = 20_000) -> Plan:
-    """Exchange and move pieces between underfull sequences while that empties some.
+def _exchanged(pattern: tuple[int, ...], out: tuple[int, ...], into: tuple[int, ...]) -> tuple[int, ...]:
+    return tuple(sorted((Counter(pattern) - Counter(out) + Counter(into)).elements(), reverse=True))
+
+
+def _improve(plan: Plan, capacity: int, least: int) -> tuple[Plan, int]:
+    """Change underfull sequences, the emptiest first, until none can be improved or only ``least`` are left."""
+    all_, improved = _Sequences(plan, capacity), True
+    while improved and all_.count > least:
+        improved = False
+        for left in reversed(list(all_.free)):
+            for a in list(all_.rooms[left]):
+                while a in all_.plan and all_.count > least and (found := all_.change(a)):
+                    given, back, b = found
+                    n = all_.plan[a] // 2 if a == b else min(all_.plan[a], all_.plan[b])
+                    for pattern, by in ((a, -n), (b, -n), (_exchanged(a, given, back), n), (_exchanged(b, back, given), n)):
+                        all_.add(pattern, by)
+                    improved = True
+                    if a not in all_.plan:
+                        a = _exchanged(a, given, back)
+    return dict(all_.plan), all_.count
+
+
+def local_search(plan: Plan, capacity: int) -> Plan:
+    """Exchange and move pieces between underfull sequences, which makes their fill more uneven, until sequences empty.
 
-    Sequences filled alike change together.  The search ends at the lower
-    bound (all tokens over the capacity), when no pair of kinds can be improved, or after ``failures`` pairs in a
-    row could not; the plan is whole at every step.
+    Sequences filled alike change together. Where no change is left, small pieces may be locked up in full sequences: some
+    of these are opened, each of their pieces alone in a sequence, and the search goes on; ever more of them while
+    that doesn't help. It ends at the lower bound (all tokens over the capacity), or when opening all of them or
+    ``MOST_OPENED`` for each sequence beyond the bound didn't help.
     """
-    plan = Counter(plan)
     least = -(-sum(sum(p) * n for p, n in plan.items()) // capacity)
-    hopeless: set[tuple] = set()
-    improved = True
-    while improved and sum(plan.values()) > least:
-        improved, tried = False, 0
-        underfull = sorted((p for p in plan if sum(p) < capacity), key=lambda p: (sum(p), p))
-        for i, a in enumerate(underfull):
-            for b in reversed(underfull[i:]):
-                if (a, b) in hopeless or (a == b and plan[a] < 2):
-                    continue
-                changed = _better(a, b, capacity)
-                if not changed:
-                    hopeless.add((a, b))
-                    tried += 1
-                    if tried > failures:
-                        return dict(plan)
-                    continue
-                n = plan[a] // 2 if a == b else min(plan[a], plan[b])
-                plan.subtract({a: n, b: n} if a != b else {a: 2 * n})
-                plan.update({p: n * changed.count(p) for p in set(changed) if p})
-                plan = +plan
-                improved = True
-                break
-            if improved:
-                break
-    return dict(plan)
+    plan, count = _improve(plan, capacity, least)
+    opened = 2
+    while count > least:
+        trial, wanted = Counter(plan), opened * (count - least)
+        for pattern in sorted(plan, key=lambda p: (-len(p), p)):
+            # a few of each kind, as different pieces fill more gaps
+            n = min(plan[pattern], wanted, count - least)
+            trial[pattern] -= n
+            for length in pattern:
+                trial[(length,)] += n
+            wanted -= n
+        found, n = _improve(+trial, capacity, least)
+        if n < count:
+            plan, count, opened = found, n, 2
+        elif wanted or opened > MOST_OPENED:
+            break
+        else:
+            opened *= 2
+    return plan
 
 
 def slots(plan: Plan) -> list[tuple[int, int, int, int, int]]:
