@@ -22,9 +22,8 @@ from hourvault.llm.words import kept_in_worker, utf8
 UNKNOWN = "und"
 #: Bytes read in one go; longer words are read in pieces of this length.
 SPAN = 24
-#: Bounds of the training sample: labelled texts, the characters read of each, and the words taken at random from these.
-#: Predictions read whole texts.
-SAMPLE_TEXTS, SAMPLE_CHARS, SAMPLE_WORDS = 3000, 4000, 60
+#: Bounds of the training sample: labelled texts, and the words taken from each, evenly over the whole text.
+SAMPLE_TEXTS, SAMPLE_WORDS = 3000, 60
 #: The labels share the texts evenly, within these bounds for each. Up to 1000, Spark cuts a label's rows before it
 #: shuffles them.
 LEAST_TEXTS, MOST_TEXTS = 50, 1000
@@ -211,6 +210,14 @@ def held_out(key: str | Column = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
+def spread_words(text: str) -> Column:
+    """``SAMPLE_WORDS`` words at equal distances in a text, their beginnings joined by blanks; short texts repeat some."""
+    words = F.split(F.trim(F.regexp_replace(text, r"[ \t-\r]+", " ")), " ")
+    places = F.sequence(F.lit(0), F.lit(SAMPLE_WORDS - 1))
+    return F.array_join(F.transform(places, lambda i: F.substring(
+        F.get(words, F.floor(i * F.size(words) / SAMPLE_WORDS).cast("int")), 1, SPAN)), " ")
+
+
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", label: str = "lang") -> ByteGru | None:
     """Train on a bounded sample of the labelled documents that are not held out.
 
@@ -230,7 +237,7 @@ def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", la
     last = lowest(known.select("label", "draw", "key"), "key").groupBy("label").agg(F.max("draw").alias("last"))
     drawn = (known.join(F.broadcast(last), "label").where("draw <= last")
              .select("label", "draw", F.sha2(utf8("text"), 256).alias("digest"),
-                     F.substring("text", 1, SAMPLE_CHARS).cast("binary").alias("text")))
+                     spread_words("text").cast("binary").alias("text")))
     sample = lowest(drawn, "digest").orderBy("draw", "digest", "label").collect()
     return train([(bytes(r["text"]), r["label"]) for r in sample]) if sample else None
 
