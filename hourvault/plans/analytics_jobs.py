@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hourvault.functions.times import utc_date, week_start
 from hourvault.operators import behaviour, serving
+from hourvault.operators.overlap import most_similar_sets
 from hourvault.plans import settings
 from hourvault.plans.model_jobs import DIM_REPO_SQL_CTE, STAGED_SQL, with_ctes
 from hourvault.plans.warehouse import shared_warehouse
@@ -124,3 +125,23 @@ def approx_heavy_hitter_repos(spark: SparkSession, root: str) -> DataFrame:
     """Repositories holding at least one percent of all staged events."""
     staged = shared_warehouse(spark, root).staged_snapshot
     return behaviour.heavy_hitters(staged.where(F.col("repo_id").isNotNull()), "repo_id")
+
+
+RELATED_REPOS_SQL = with_ctes(STAGED_SQL, """
+stars AS (SELECT DISTINCT actor_id, repo_id FROM staged
+          WHERE event_type = 'WatchEvent' AND actor_id IS NOT NULL AND repo_id IS NOT NULL),
+audience AS (SELECT repo_id, count(*) AS n FROM stars GROUP BY 1),
+shared AS (SELECT a.repo_id, b.repo_id AS related_repo_id, count(*) AS shared_actors
+           FROM stars a JOIN stars b ON a.actor_id = b.actor_id AND a.repo_id <> b.repo_id GROUP BY 1, 2),
+scored AS (SELECT s.*, s.shared_actors / (a.n + b.n - s.shared_actors) AS similarity
+           FROM shared s JOIN audience a ON s.repo_id = a.repo_id JOIN audience b ON s.related_repo_id = b.repo_id)""", query="""
+SELECT repo_id, CAST(row_number() OVER (PARTITION BY repo_id ORDER BY similarity DESC, shared_actors DESC, related_repo_id)
+                     AS INTEGER) AS rank, related_repo_id, shared_actors, similarity
+FROM scored QUALIFY rank <= 5""")
+
+
+def related_repos(spark: SparkSession, root: str) -> DataFrame:
+    """For each repository the five others whose stargazers overlap most with its own, as recommendations."""
+    stars = shared_warehouse(spark, root).staged_snapshot.where(F.col("event_type") == "WatchEvent")
+    return (most_similar_sets(stars, k=5)
+            .withColumnsRenamed({"other": "related_repo_id", "shared": "shared_actors"}))
