@@ -16,9 +16,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourvault.functions.times import open_end
+from hourvault.functions.times import hour_of, open_end
 from hourvault.operators.keys import add_dense_key
 
+#: Versions of one key up to which an event may be compared with all of them.
+FEW_VERSIONS = 100
+
 
 def name_runs(observations: DataFrame, key: str = "repo_id", name: str = "repo_name",
               ts: str = "created_at") -> DataFrame:
@@ -87,16 +90,46 @@ def dim_repo_scd2(staged: DataFrame) -> DataFrame:
 
 
 def point_in_time_join(events: DataFrame, dim: DataFrame, key: str = "repo_id",
-                       ts: str = "created_at", take: list[str] | None = None) -> DataFrame:
+                       ts: str = "created_at", take: list[str] | None = None, few: int = FEW_VERSIONS) -> DataFrame:
     """Attach the dimension version valid at each event's time (``valid_from <= ts < valid_to``).
 
-    A left join on the key with a range residual: it never adds or drops
-    event rows because versions of one key do not overlap.  NULL keys or
-    times, and zero-length versions, match nothing.
+    It never adds or drops event rows because versions of one key do not overlap.  NULL keys or
+    times, and zero-length versions, match nothing.  Where every key has a ``few`` versions at most, this is a left
+    join on the key with a range residual; otherwise events and versions are merged in time order.
     """
     take = take or ["repo_key"]
+    if dim.groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > few)).limit(1).count():
+        return _merge_in_time(events, dim, key, ts, take)
     d = dim.select(F.col(key).alias("_pit_key"), F.col("valid_from").alias("_pit_from"),
                    F.col("valid_to").alias("_pit_to"), *take)
     cond = ((F.col(key) == F.col("_pit_key"))
             & (F.col(ts) >= F.col("_pit_from")) & (F.col(ts) < F.col("_pit_to")))
     return events.join(d, cond, "left").drop("_pit_key", "_pit_from", "_pit_to")
+
+
+def _merge_in_time(events: DataFrame, dim: DataFrame, key: str, ts: str, take: list[str]) -> DataFrame:
+    """The point-in-time join as one pass over events and versions in time order, without pairs of them.
+
+    Each (key, hour) is sorted by itself, so a busy key is spread over its hours.  The version an hour begins with is
+    the last one started in an earlier hour, found among one row per key and hour.
+    """
+    versions = (dim.where(F.col(key).isNotNull() & (F.col("valid_from") < F.col("valid_to")))
+                .select(F.col(key).alias("key"), F.col("valid_from").alias("at"), hour_of("valid_from").alias("hour"),
+                        F.struct("valid_from", "valid_to", *take).alias("version")))
+    # events without key or time match nothing: they stay in groups of their tasks instead of forming one
+    lost = F.col(key).isNull() | F.col(ts).isNull()
+    timed = events.select(F.struct(*events.columns).alias("event"), F.col(key).alias("key"), F.col(ts).alias("at"),
+                          hour_of(ts).alias("hour"), F.when(lost, F.spark_partition_id()).alias("aside"))
+    last = (versions.select("key", "hour", "version")
+            .unionByName(timed.where("aside IS NULL").select("key", "hour"), allowMissingColumns=True)
+            .groupBy("key", "hour").agg(F.max("version").alias("version")))
+    earlier = Window.partitionBy("key").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select("key", "hour", F.col("hour").alias("at"), F.last("version", ignorenulls=True).over(earlier).alias("version"))
+    merged = (timed.withColumn("place", F.lit(2))
+              .unionByName(versions.withColumn("place", F.lit(1)), allowMissingColumns=True)
+              .unionByName(carried.withColumn("place", F.lit(0)), allowMissingColumns=True))
+    so_far = (Window.partitionBy("key", "hour", "aside").orderBy("at", "place")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    valid = merged.withColumn("version", F.last("version", ignorenulls=True).over(so_far)).where("place = 2")
+    return valid.select("event.*", *(F.when(F.col("at") < F.col("version.valid_to"), F.col(f"version.{c}")).alias(c)
+                                     for c in take))

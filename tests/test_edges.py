@@ -43,6 +43,25 @@ def test_a_null_name_forms_its_own_current_version(spark):
     assert got == [("A", t1, t2, False), (None, t2, T(9999, 12, 31), True)]
 
 
+def test_many_versions_are_merged_in_time_order(spark):
+    """Both ways of the point-in-time join agree, also at borders of hours and for a key with 20,000 versions."""
+    start = "timestamp_seconds(1739145600 + {})"
+    many = spark.range(20_000).selectExpr(
+        "id AS repo_key", "7L AS repo_id", f"{start.format('id * 30')} AS valid_from",
+        # every tenth version lasts no time, every eleventh leaves a gap
+        f"{start.format('id * 30 + CASE WHEN id % 10 = 0 THEN 0 WHEN id % 11 = 0 THEN 12 ELSE 30 END')} AS valid_to")
+    single = spark.sql("SELECT -1L, 8L, timestamp'2025-02-10 05:00:00', timestamp'9999-12-31 00:00:00' "
+                       "UNION ALL SELECT -2L, NULL, timestamp'2025-02-10 00:00:00', timestamp'9999-12-31 00:00:00'")
+    events = spark.range(3_000).selectExpr(
+        "id AS event_id", "CASE WHEN id % 50 = 0 THEN NULL ELSE 7 + id % 3 END AS repo_id",
+        f"CASE WHEN id % 70 <> 0 THEN {start.format('(id * 7919 % 41000) * 15 - 3600')} END AS created_at")
+    dim = many.unionAll(single)
+    paired, merged = (sorted(map(tuple, scd2.point_in_time_join(events, dim, few=few).collect()), key=repr)
+                      for few in (100_000, 100))
+    assert merged == paired and len(merged) == 3_000
+    assert sum(r[-1] is not None for r in merged) > 1_000
+
+
 def test_point_in_time_join_keeps_every_event(spark):
     t1, t2 = T(2025, 1, 1, 1), T(2025, 1, 1, 2)
     staged = spark.createDataFrame([("1", None, None, 1, "A", t1), ("2", None, None, 1, "B", t2),
