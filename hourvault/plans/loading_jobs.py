@@ -119,10 +119,11 @@ INCREMENTAL_HOURLY_LOAD_SQL = (
 def plan_incremental_load(spark: SparkSession, root: str, start_date: str, end_date: str,
                           run_time: str) -> tuple[DataFrame, DataFrame]:
     """(new load log, summary) for loading the pending hours of a range."""
-    files, counts = _inputs(spark, root)
-    log = tables.load_history(spark, root)
+    use_utc(spark)
+    files, log = tables.hour_files(spark, root), tables.load_history(spark, root)
     spine = loading.hour_spine(spark, start_date, end_date)
     pending = loading.pending_hours(spine, log)
+    counts = loading.lines_of_hours(tables.raw_events(spark, root), files, pending)
     attempts = snapshot(loading.hour_attempts(pending.select("partition_hour"), files, counts))
     return loading.upsert_load_log(log, attempts, run_time), loading.load_summary(spine, pending, attempts)
 

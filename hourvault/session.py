@@ -85,10 +85,16 @@ def snapshot(df):
     return spark.read.parquet(path)
 
 
+def listed(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a pattern, on whatever file system it names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p)
+    return [f.getPath().toString() for f in found or []]
+
+
 def has_data(spark: SparkSession, path: str) -> bool:
     """Whether a table's folder holds data files; a write that was stopped leaves only temporary ones."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/part-*")
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p))
+    return bool(listed(spark, f"{path.rstrip('/')}/part-*"))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,10 +1,12 @@
 """The nightly run survives stops between steps and reruns without double counting."""
 
+import glob
 import os
 
 import pytest
 
-from hourvault.operators import staging
+from hourvault.functions.times import file_date
+from hourvault.operators import loading, staging
 from hourvault.plans import nightly, publishing
 from hourvault.plans.publishing import fresh_folder
 from hourvault.sources import tables
@@ -37,6 +39,44 @@ def test_restart_after_every_step_gives_the_same_tables(spark):
         max(0, qlog.where("partition_hour IS NULL").count() - 1)
 
 
+def _staged_files(warehouse):
+    files = glob.glob(f"{warehouse.removeprefix('file:')}/staged/source_date=*/*.parquet")
+    return {f.split("source_date=")[1] for f in files}
+
+
+def test_a_second_night_stages_only_what_was_loaded(spark, scratch):
+    root = data_root("sf0.01")
+    for name in (tables.LOAD_HISTORY, tables.QUARANTINE_HISTORY):
+        tables.read_table(spark, root, name).write.parquet(tables.table_path(f"{scratch}/early", name))
+    tables.raw_events(spark, root).where(file_date("source_file") <= "2025-02-13").write.parquet(
+        tables.table_path(f"{scratch}/early", tables.RAW_EVENTS))
+    tables.hour_files(spark, root).where("file_hour < '2025-02-14'").write.parquet(
+        tables.table_path(f"{scratch}/early", tables.HOUR_FILES))
+    warehouse = fresh_folder(spark, "nights")
+    nightly.nightly_run(spark, f"{scratch}/early", warehouse)
+    before = _staged_files(warehouse)
+    report = _report(nightly.nightly_run(spark, root, warehouse, run_time="2025-02-18 01:00:00"))
+    after = _staged_files(warehouse)
+    assert before and before < after and min(after - before) >= "2025-02-14"
+    assert report == _report(nightly.nightly_run(spark, root, fresh_folder(spark, "one-night")))
+
+    # a day that is cleared from the log is loaded and staged again, whether or not its numbers change
+    log = nightly.current_load_log(spark, root, warehouse)
+    kept, _ = loading.clear_range(log, "2025-02-11", "2025-02-11")
+    kept.coalesce(1).write.parquet(nightly.log_snapshot(spark, warehouse, "cleared"))
+    nightly.load_step(spark, root, warehouse, "2025-02-10", "2025-02-16", "2025-02-18 01:00:00", "again")
+    nightly.stage_step(spark, root, warehouse)
+    assert {f[:10] for f in _staged_files(warehouse) ^ after} == {"2025-02-11"}
+
+
+def test_an_emptied_load_log_counts(spark):
+    warehouse = fresh_folder(spark, "emptied")
+    history = tables.load_history(spark, data_root("sf0.001"))
+    for log in (history, history.limit(0)):
+        log.coalesce(1).write.parquet(nightly.log_snapshot(spark, warehouse, "log"))
+    assert nightly.newest_load_log(spark, warehouse, history).count() == 0
+
+
 def test_a_run_has_the_same_key_in_every_process(spark, monkeypatch):
     monkeypatch.setattr(nightly, "landing_fingerprint", lambda *_: ("4", "1024", "2025-02-17 00:00:00", "77"))
     assert nightly._run_key(spark, "landing", "2025-02-17 01:00:00") == "2025-02-17T010000-6f9696c6d849"
