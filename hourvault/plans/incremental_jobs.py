@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hourvault.functions.times import file_date
 from hourvault.operators import fact as fact_ops
 from hourvault.operators import merges, staging
+from hourvault.operators.quarantine import exclude_hours
 from hourvault.plans.model_jobs import DIM_ACTOR_SQL_CTE, DIM_REPO_SQL_CTE, STAGED_SQL, model_sql, with_ctes
 from hourvault.plans.publishing import fresh_folder
-from hourvault.plans.warehouse import MODEL_COLUMNS, Warehouse, shared_warehouse
+from hourvault.plans.warehouse import MODEL_COLUMNS, shared_warehouse
 from hourvault.session import has_data, snapshot, snapshot_counted, use_utc
 from hourvault.sources import tables
 from hourvault.sources.published import PublishedTable
@@ -110,12 +111,16 @@ def _record_load(files: DataFrame, load: str, ledger_path: str) -> None:
     files.withColumn("load", F.lit(load)).coalesce(1).write.mode("append").parquet(ledger_path)
 
 
-def append_fact_files(spark: SparkSession, warehouse: str, raw: DataFrame) -> int:
+def append_fact_files(spark: SparkSession, warehouse: str, raw: DataFrame, actors: DataFrame, repos: DataFrame,
+                      dates: DataFrame) -> int:
     """Append the fact rows of landed hourly files that are not in the fact yet; returns the number of files.
 
     Rows go to a folder of their own.  They count from the moment the ledger names that folder together with
     its files, so a stop before it leaves nothing behind that readers see, and the files are appended again.
-    Rows keep the ids of actor and repository; keys are looked up on reading, so renumbered dimensions can't misplace them.
+
+    Keys are looked up once and stored.  So the dimensions must know the new files' actors and repositories already,
+    and keep their keys for good, as merged ones do (``operators.merges``).  Where late events change the
+    history of a repository whose events are stored, ``upkeep.update_model`` writes the dates concerned again; this job doesn't.
     """
     ledger_path = f"{warehouse}/fact_ledger"
     landed = raw.select("source_file").distinct()
@@ -125,16 +130,17 @@ def append_fact_files(spark: SparkSession, warehouse: str, raw: DataFrame) -> in
     if count:
         load = f"load-{uuid.uuid4().hex}"
         rows = staging.stage_events(raw.join(files, "source_file", "left_semi")).select(MODEL_COLUMNS)
-        rows.write.parquet(f"{warehouse}/fact_rows/load={load}")
+        (fact_ops.attach_keys(rows, actors, repos, dates).withColumnRenamed("created_at", "event_timestamp")
+         .select(fact_ops.FACT_COLUMNS).write.parquet(f"{warehouse}/fact_rows/load={load}"))
         _record_load(files, load, ledger_path)
     return count
 
 
-def read_appended_fact(spark: SparkSession, warehouse: str, wh: Warehouse) -> DataFrame:
-    """The appended fact with the current quarantine and keys."""
+def read_appended_fact(spark: SparkSession, warehouse: str, quarantined: DataFrame) -> DataFrame:
+    """The appended fact without the hours that are quarantined now; no key is looked up."""
     loads = spark.read.parquet(f"{warehouse}/fact_ledger").select("load").distinct()
     rows = spark.read.parquet(f"{warehouse}/fact_rows").join(loads, "load", "left_semi")
-    return fact_ops.fact_events(rows, wh.quarantined_hours, wh.dim_actor, wh.dim_repo, wh.dim_date)
+    return exclude_hours(rows, quarantined, ts="event_timestamp").select(fact_ops.FACT_COLUMNS)
 
 
 INCREMENTAL_FACT_APPEND_SQL = model_sql("SELECT * FROM fact")
@@ -143,7 +149,7 @@ INCREMENTAL_FACT_APPEND_SQL = model_sql("SELECT * FROM fact")
 def incremental_fact_append(spark: SparkSession, root: str, split_day: str = "2025-02-13") -> DataFrame:
     """Append the week's fact hours in two loads (and a repeated one) and read the result.
 
-    Quarantined hours are applied when reading, since the insert-only log may
+    Keys are those of the landing folder's model. Quarantined hours are applied when reading, since the insert-only log may
     list an hour only after its first rows were appended.
     """
     use_utc(spark)
@@ -151,7 +157,6 @@ def incremental_fact_append(spark: SparkSession, root: str, split_day: str = "20
     warehouse = fresh_folder(spark, "fact-append")
     raw = tables.raw_events(spark, root)
     first = raw.where(file_date("source_file") <= F.lit(split_day).cast("date"))
-    append_fact_files(spark, warehouse, first)
-    append_fact_files(spark, warehouse, raw)
-    append_fact_files(spark, warehouse, raw)
-    return read_appended_fact(spark, warehouse, wh)
+    for landed in (first, raw, raw):
+        append_fact_files(spark, warehouse, landed, wh.dim_actor, wh.dim_repo, wh.dim_date)
+    return read_appended_fact(spark, warehouse, wh.quarantined_hours)

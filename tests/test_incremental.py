@@ -40,15 +40,16 @@ def test_a_stop_before_the_ledger_neither_loses_nor_repeats_rows(spark, scratch,
     wh, raw = shared_warehouse(spark, root), tables.raw_events(spark, root)
     first = raw.where(file_date("source_file") <= "2025-02-11")
     more = raw.where(file_date("source_file") <= "2025-02-13")
-    incremental_jobs.append_fact_files(spark, scratch, first)
+    keys = wh.dim_actor, wh.dim_repo, wh.dim_date
+    incremental_jobs.append_fact_files(spark, scratch, first, *keys)
     with monkeypatch.context() as stopped:
         stopped.setattr(incremental_jobs, "_record_load", lambda *_: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            incremental_jobs.append_fact_files(spark, scratch, more)
+            incremental_jobs.append_fact_files(spark, scratch, more, *keys)
     assert len(os.listdir(f"{scratch}/fact_rows")) == 2
-    assert incremental_jobs.append_fact_files(spark, scratch, raw) > 0
-    assert incremental_jobs.append_fact_files(spark, scratch, raw) == 0
-    assert _fact(incremental_jobs.read_appended_fact(spark, scratch, wh)) == _fact(wh.fact)
+    assert incremental_jobs.append_fact_files(spark, scratch, raw, *keys) > 0
+    assert incremental_jobs.append_fact_files(spark, scratch, raw, *keys) == 0
+    assert _fact(incremental_jobs.read_appended_fact(spark, scratch, wh.quarantined_hours)) == _fact(wh.fact)
 
 
 def test_merged_versions_tile_time(spark):
