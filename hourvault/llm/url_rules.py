@@ -33,11 +33,22 @@ class UrlRule:
 
 @dataclass
 class _Node:
-    """``hosts`` leads to longer hosts, ``segments`` to longer paths; ``ends`` has rules by the start of the next segment."""
+    """``hosts`` leads to longer hosts, ``segments`` to longer paths; ``ends`` has rules by the start of the next segment.
+
+    No start in ``ends`` has more than ``longest`` characters.
+    """
 
     hosts: dict[str, _Node] = field(default_factory=dict)
     segments: dict[str, _Node] = field(default_factory=dict)
     ends: dict[str, UrlRule] = field(default_factory=dict)
+    longest: int = -1
+
+    def ending(self, segment: str) -> UrlRule | None:
+        """The rule with the longest start of this segment."""
+        for size in range(min(len(segment), self.longest), -1, -1):
+            if rule := self.ends.get(segment[:size]):
+                return rule
+        return None
 
 
 class RuleTrie:
@@ -57,6 +68,7 @@ class RuleTrie:
             held = node.ends.get(start)
             if held is None or held.verdict == ALLOW:  # of equal rules, a block wins
                 node.ends[start] = rule
+                node.longest = max(node.longest, len(start))
 
     def match(self, host: str, path: str) -> UrlRule | None:
         """The fitting rule with the longest host, and among those the longest path."""
@@ -69,11 +81,7 @@ class RuleTrie:
         for node in reversed(nodes):
             found = None
             for segment in segments:
-                for start in node.ends:
-                    if segment.startswith(start):
-                        rule = node.ends[start]
-                        if found is None or len(rule.path) > len(found.path):
-                            found = rule
+                found = node.ending(segment) or found  # deeper rules are longer
                 if segment not in node.segments:
                     break
                 node = node.segments[segment]
