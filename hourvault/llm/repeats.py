@@ -30,8 +30,10 @@ _WORDS_AT_ONCE = 2_000_000
 #: Low bits of a probe: it also is a reference block; it was met more than once already.
 _BLOCK, _AGAIN = 1, 2
 _KEY_BITS = np.uint64(0xFFFFFFFC)
-#: Bytes of text in a part.
-_PART = 4 << 20
+#: Bytes of text in a part, and bytes of all texts for each group of hashes.
+_PART, _SLOT_BYTES = 4 << 20, 64 << 20
+#: Factor of the second hash of a window: with the first one it makes 127 bits, so chance matches don't count at any size.
+_SECOND = 0xD1342543DE82EF95
 
 
 def _slots(hashes: np.ndarray, slots: int) -> np.ndarray:
@@ -110,13 +112,23 @@ def _blocks(texts: DataFrame, block: int, slots: int) -> DataFrame:
     return texts.select("row", "text").mapInArrow(place, "slot int, anchor int, row long, block int")
 
 
-def _near_anchors(part: pa.Table, window: int, block: int) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray]:
+def _distinct(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For pairs of hashes: where each distinct pair first stands in sorted order, the place of every pair among them, counts."""
+    order = np.lexsort((second, first))
+    new = np.ones(len(order), bool)
+    new[1:] = (np.diff(first[order]) != 0) | (np.diff(second[order]) != 0)
+    where = np.empty(len(order), np.int64)
+    where[order] = np.cumsum(new) - 1
+    return order[new], where, np.bincount(where)
+
+
+def _near_anchors(part: pa.Table, window: int, block: int) -> tuple[list[tuple], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The windows of a part that hold an anchor.
 
-    Returns (row, text, starts) per text, and over all windows in that order: the distinct hashes, sorted and with
-    the last bit free, how often each occurs in the part, and the place of each window's hash among them.
+    Returns (row, text, starts) per text, and over all windows in that order: the two hashes of each distinct one, sorted
+    and with the first's last bit free, how often each occurs in the part, and the place of each window among them.
     """
-    texts, hashes = [], [np.empty(0, np.uint64)]
+    texts, hashes, seconds = [], [np.empty(0, np.uint64)], [np.empty(0, np.uint64)]
     for row in part.sort_by("place").select(["row", "text", "blocks"]).to_pylist():
         h = hash_words(row["text"].split())
         near = np.zeros(max(0, len(h) - window + 1), bool)
@@ -125,32 +137,36 @@ def _near_anchors(part: pa.Table, window: int, block: int) -> tuple[list[tuple],
         starts = np.flatnonzero(near)
         texts.append((row["row"], row["text"], starts))
         hashes.append(hash_windows(h, window)[starts])
-    keys, where, times = np.unique(np.concatenate(hashes) & ~np.uint64(1), return_inverse=True, return_counts=True)
-    return texts, keys, times, where
+        seconds.append(hash_windows(h, window, _SECOND)[starts])
+    first, second = np.concatenate(hashes) & ~np.uint64(1), np.concatenate(seconds)
+    at, where, times = _distinct(first, second)
+    return texts, first[at], second[at], times, where
 
 
 def _repeated(parts: DataFrame, window: int, block: int, slots: int) -> DataFrame:
     """(part, slot, again): for the windows of each part, sorted by hash, a byte that tells whether they occur again."""
     def ask(part: pa.Table) -> pa.Table:
-        _, keys, times, _ = _near_anchors(part, window, block)
+        _, keys, seconds, times, _ = _near_anchors(part, window, block)
         slot = _slots(keys, slots)
         cut = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]])) if len(keys) else np.empty(0, np.int64)
-        marked = pa.array((keys | (times > 1)).view(np.int64))
+        ends = pa.array(np.append(cut, len(keys)).astype(np.int32))
+        marked, seconds = (pa.ListArray.from_arrays(ends, pa.array(h.view(np.int64))) for h in (keys | (times > 1), seconds))
         return pa.table({"part": pa.array(np.full(len(cut), part.column("part")[0].as_py())),
                          "slot": pa.array(slot[cut].astype(np.int32)),
-                         "keys": pa.ListArray.from_arrays(pa.array(np.append(cut, len(keys)).astype(np.int32)), marked)})
+                         "keys": marked, "seconds": seconds})
 
     def answer(asked: pa.Table) -> pa.Table:
         lists = asked.column("keys").combine_chunks()
         marked = lists.flatten().to_numpy().view(np.uint64)
-        _, where, times = np.unique(marked >> np.uint64(1), return_inverse=True, return_counts=True)
+        seconds = asked.column("seconds").combine_chunks().flatten().to_numpy().view(np.uint64)
+        _, where, times = _distinct(marked >> np.uint64(1), seconds)
         within = np.bincount(where, marked & np.uint64(1)) > 0
         again = ((times > 1) | within)[where].astype(np.uint8).tobytes()
         ends = np.cumsum(lists.value_lengths().to_numpy()).tolist()
         return pa.table({"part": asked.column("part"), "slot": asked.column("slot"),
                          "again": pa.array([again[a:b] for a, b in zip([0, *ends], ends, strict=False)], pa.binary())})
 
-    return (parts.groupBy("part").applyInArrow(ask, "part long, slot int, keys array<long>")
+    return (parts.groupBy("part").applyInArrow(ask, "part long, slot int, keys array<long>, seconds array<long>")
             .groupBy("slot").applyInArrow(answer, "part long, slot int, again binary"))
 
 
@@ -176,8 +192,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, with_text: bool = True, ke
     Ids must be unique; a row with a NULL id is returned whole, and its words don't count as repeats elsewhere.
     """
     block = max(1, (window + 1) // 2)
-    # as many groups as the cluster's shuffles have partitions, times four: groups stay small as the corpus grows
-    slots = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # the number of groups follows the text, so groups keep their size as the corpus grows
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    slots = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _SLOT_BYTES)
     texts = docs.select(F.col(key).cast("long").alias("row"), utf8(text).alias("text"))
     anchors = snapshot(_anchors(_probes(texts, block, slots)))
     hits = (_blocks(texts, block, slots).join(anchors, ["slot", "anchor"])
@@ -206,7 +223,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, with_text: bool = True, ke
     parts = placed.where("part IS NOT NULL").select("part", "place", "row", "text", "blocks")
 
     def remove(part: pa.Table, answers: pa.Table) -> pa.Table:
-        found, _, _, where = _near_anchors(part, window, block)
+        found, _, _, _, where = _near_anchors(part, window, block)
         again = np.frombuffer(b"".join(answers.sort_by("slot").column("again").to_pylist()), np.uint8)[where] > 0
         results, at = [], 0
         for row, t, starts in found:
