@@ -7,7 +7,7 @@ sink and returns the current result as a batch DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -152,27 +152,37 @@ def read_first_deliveries(spark: SparkSession, out: str) -> DataFrame:
 # --- sliding 24-hour active repositories ---------------------------------------------------
 
 def start_sliding_active_repos(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                               hours: int = 24, available_now: bool = True, files_per_trigger: int = 1):
-    """Distinct repositories per [s, s + 24h) window for every whole hour s.
+                               available_now: bool = True, files_per_trigger: int = 1):
+    """Note every repository once for each hour in which it was active.
 
-    The (window, repository) pairs are streaming state; each batch appends the
-    pairs it sees for the first time, late rows adding pairs to every window
-    they fall in.  Counting pairs per window gives the exact distinct count.
+    The (hour, repository) pairs are streaming state; each batch appends the pairs it sees for the first time, late
+    rows included.  Windows of any length are made of whole hours, so they are only formed when the pairs are read.
     """
     staged = staging.stage_events(raw_line_stream(spark, landing, files_per_trigger)).where(
         F.col("repo_id").isNotNull() & F.col("created_at").isNotNull())
-    w = F.window("created_at", f"{hours} hours", "1 hour")
-    pairs = (staged.select(w.start.alias("window_start"), "repo_id", F.current_timestamp().alias("_batch_ts"))
-             .groupBy("window_start", "repo_id")
+    pairs = (staged.select(hour_of("created_at").alias("event_hour"), "repo_id", F.current_timestamp().alias("_batch_ts"))
+             .groupBy("event_hour", "repo_id")
              .agg(F.min(F.struct("_batch_ts")).alias("first"), F.max("_batch_ts").alias("_last_batch_ts")))
     sink = ChangelogSink(out, transform=lambda batch, _id: _new_in_this_batch(batch).select(
-        "window_start", "repo_id"))
+        "event_hour", "repo_id"))
     return _start(pairs.writeStream.outputMode("update").foreachBatch(sink), checkpoint, available_now)
 
 
 def read_sliding_active_repos(spark: SparkSession, out: str, hours: int = 24) -> DataFrame:
-    pairs = ChangelogSink(out).read(spark)
-    return (pairs.groupBy("window_start").agg(F.count("*").alias("active_repos"))
+    """Distinct repositories per [s, s + ``hours``) window for every whole hour s with at least one.
+
+    An active hour puts its repository into the ``hours`` windows that hold it.  Those that also hold the
+    repository's active hour before have it already, so each hour adds only the later ones: as many as hours have
+    passed since then.  Hours are counted by that number first, and only the counts are spread over windows.
+    """
+    before = F.lag("event_hour").over(Window.partitionBy("repo_id").orderBy("event_hour"))
+    passed = F.timestamp_diff("HOUR", before, F.col("event_hour"))
+    added = (ChangelogSink(out).read(spark)
+             .select("event_hour", F.least(F.lit(hours), passed).cast("int").alias("windows"))
+             .groupBy("event_hour", "windows").agg(F.count("*").alias("repos")))
+    return (added.select(F.explode(F.sequence(F.lit(0), F.col("windows") - 1)).alias("back"), "event_hour", "repos")
+            .groupBy(F.timestamp_add("HOUR", -F.col("back"), "event_hour").alias("window_start"))
+            .agg(F.sum("repos").alias("active_repos"))
             .select("window_start", F.timestamp_add("HOUR", F.lit(hours), "window_start").alias("window_end"),
                     "active_repos"))
 

@@ -75,3 +75,13 @@ def test_stage_first_delivery_and_stars(spark, scratch):
 
     sq.start_duplicate_hour_alerts(spark, landing, f"{scratch}/alerts", f"{scratch}/c5").awaitTermination()
     assert [tuple(r)[1] for r in sq.read_duplicate_hours(spark, f"{scratch}/alerts").collect()] == [1]
+
+
+def test_an_active_hour_is_kept_once_for_windows_of_any_length(spark, scratch):
+    landing = os.path.join(scratch, "in")
+    _land(landing, FILES)
+    sq.start_sliding_active_repos(spark, landing, f"{scratch}/win", f"{scratch}/c").awaitTermination()
+    assert spark.read.parquet(f"{scratch}/win").count() == 4  # repositories 10 and 30 at 10:00, 20 at 11:00, 10 at 13:00
+    windows = {r["window_start"].hour: (r["window_end"].hour, r["active_repos"])
+               for r in sq.read_sliding_active_repos(spark, f"{scratch}/win", hours=2).collect()}
+    assert windows == {9: (11, 2), 10: (12, 3), 11: (13, 1), 12: (14, 1), 13: (15, 1)}
