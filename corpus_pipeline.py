@@ -17,17 +17,17 @@ from hourvault.session import checkpoint_dir, snapshot
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are NULL or have no letter, and label the documents that have no language yet.
+    """Drop texts that are NULL or have no letter, and label all others with the language they are written in.
 
-    Given labels stay, so only the other texts are read by the network. Without any labelled document there is nothing
-    to learn from, and all languages stay NULL.
+    The network reads every text, so wrong labels are put right too; labels that it had no text to learn from stay.
+    Without any labelled document there is nothing to learn from, and all languages stay NULL.
     """
     net, lettered = language.learn_languages(docs), docs.where(language.has_letter("text"))
     if net is None:
         return lettered
-    unlabelled = lettered.withColumn("_unlabelled", F.when(F.col("lang").isNull(), F.col("text")))
-    return (language.with_language(unlabelled, net, text="_unlabelled", into="_language")
-            .withColumn("lang", F.coalesce("lang", "_language.lang_pred")).select(docs.columns))
+    unlearned = F.when(~F.col("lang").isin(net.languages), F.col("lang"))
+    return (language.with_language(lettered, net, into="_language")
+            .withColumn("lang", F.coalesce(unlearned, "_language.lang_pred")).select(docs.columns))
 
 
 def _numbered(docs: DataFrame) -> DataFrame:

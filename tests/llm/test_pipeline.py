@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small tables."""
 
 import random
+import zlib
 from collections import defaultdict
 from itertools import accumulate
 
@@ -42,6 +43,16 @@ def test_documents_without_a_label_stay_and_get_one(spark):
     assert {r["doc_id"]: r["lang"] for r in bare} == dict.fromkeys(range(60, 80))
 
 
+def test_labelled_documents_are_read_too(spark):
+    # two made-up languages; documents 3 and 4 have the other one's label, and nothing can be learned of "cc"
+    words = {"aa": "kato miru toka ruka mito", "bb": "schung verkeit ungver keitsch"}
+    rows = [(i, f"{words[k]} {i}", {3: "aa", 4: "bb"}.get(i, k), "src1", 9) for i in range(80) for k in [("aa", "bb")[i % 2]]]
+    kept_out = next(i for i in range(80, 200) if zlib.crc32(str(i).encode()) % 5 == 0)
+    docs = spark.createDataFrame([*rows, (kept_out, "olum erat", "cc", "src1", 9)], DOCS)
+    labelled = {r["doc_id"]: r["lang"] for r in corpus_pipeline.identify_language(spark, docs, "").collect()}
+    assert labelled == {i: ("aa", "bb")[i % 2] for i in range(80)} | {kept_out: "cc"}
+
+
 def test_mixture_keeps_chosen_documents_without_an_id(spark):
     rows = [(None if i % 2 else i, f"river stone cloud number {i}", "en", "src1", 9) for i in range(200)]
     docs = spark.createDataFrame(rows, DOCS)
