@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourvault.llm.words import hash_windows, hash_words, in_batches, rows, utf8
+from hourvault.llm.words import hash_blocks, hash_windows, hash_words, in_batches, rows, utf8
 from hourvault.session import snapshot
 
 #: Words hashed before the hashes are packed: bounds a task's memory.
@@ -99,7 +99,7 @@ def _blocks(texts: DataFrame, block: int, slots: int) -> DataFrame:
         for batch in batches:
             found = []
             for row, text in rows([batch]):
-                h = hash_windows(hash_words(text.split()), block)[::block]
+                h = hash_blocks(hash_words(text.split()), block)
                 found.append((_slots(h, slots), h & _KEY_BITS, np.full(len(h), row), np.arange(len(h))))
             if found:
                 slot, anchor, row, number = (np.concatenate(c) for c in zip(*found, strict=True))

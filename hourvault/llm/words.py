@@ -63,10 +63,8 @@ def utf8(text: str | Column) -> Column:
 
 
 def hash_words(words: list[bytes]) -> np.ndarray:
-    """One 64-bit hash per word."""
-    hashes = kept_in_worker("word hashes", lambda: RecentWords(xxhash.xxh3_64_intdigest))
-    hashes.forget()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    """One 64-bit hash per word; hashing a word takes less time than looking it up among many."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -90,6 +88,12 @@ def hash_windows(h: np.ndarray, n: int, factor: int = _FACTOR) -> np.ndarray:
     return mix(_combine(h, n, factor)) if len(h) >= n else np.empty(0, np.uint64)
 
 
+def hash_blocks(h: np.ndarray, n: int, factor: int = _FACTOR) -> np.ndarray:
+    """The hashes that ``hash_windows`` gives every ``n``-th window: blocks of ``n`` words that don't overlap."""
+    powers = np.array([pow(factor, n - 1 - i, 1 << 64) for i in range(n)], np.uint64)
+    return mix((h[:len(h) // n * n].reshape(-1, n) * powers).sum(axis=1, dtype=np.uint64))
+
+
 def shingles(text: bytes, n: int) -> np.ndarray:
     """Sorted distinct hashes of the ``n``-word shingles of a text, A to Z lower-cased.
 
