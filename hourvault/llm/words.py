@@ -15,8 +15,10 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Words met lately whose values a worker keeps, twice over at most (about 200 MB).
-CACHED_WORDS = 500_000
+#: Words met lately whose values a worker keeps, twice over at most (about 100 MB).
+CACHED_WORDS = 250_000
+#: Rows of a batch that are Python values at once.
+_ROWS_AT_ONCE = 256
 _FACTOR = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
@@ -106,7 +108,9 @@ def shingles(text: bytes, n: int) -> np.ndarray:
 def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of record batches as tuples of Python values."""
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+        for start in range(0, batch.num_rows, _ROWS_AT_ONCE):
+            part = batch.slice(start, _ROWS_AT_ONCE)
+            yield from zip(*(column.to_pylist() for column in part.columns), strict=True)
 
 
 def in_batches(source: Iterable[tuple], schema: pa.Schema, most_rows: int = 4096,
