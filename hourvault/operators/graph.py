@@ -1,7 +1,7 @@
 """Iterative graph algorithms as repeated DataFrame joins and aggregates.
 
-Each round is one join of the edge table with the current labels or scores
-and one aggregate (combined on the map side, so a node with very many edges
+Each round joins the edge table with the current labels or scores
+and aggregates per node (combined on the map side, so a node with very many edges
 costs one partial row per task).  The Spark driver only sees one number per round
 (how much changed); labels and scores are written to the shared checkpoint
 folder every round so the plan never grows with the number of rounds.
@@ -12,13 +12,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourvault.session import snapshot, snapshot_counted
 
-EDGES_PER_PARTITION = 1_000_000
-
 
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find over the edges of one partition: each node with the smallest node it reaches there."""
@@ -95,82 +93,60 @@ def id_name_components(pairs: DataFrame, node: str = "repo_id", other: str = "re
 
 
 def bipartite_pagerank(pairs: DataFrame, left: str = "actor_id", right: str = "repo_id",
-                       damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000,
-                       rounds_per_pass: int = 4) -> DataFrame:
+                       damping: float = 0.85, tolerance: float = 1e-12, max_rounds: int = 10_000) -> DataFrame:
     """PageRank over an undirected bipartite graph (both id spaces are nodes, uniform teleport).
 
-    Each undirected edge becomes two directed edges weighted by one over the
-    source's degree, so a round is a single join with the scores and one
-    aggregate per target node.  Every node has an edge, so no score leaks to
+    A left node's score follows from those of its right neighbours, so only the right
+    scores are iterated: a round passes them to the left nodes and back, and reads every
+    edge once in each direction.  Every node has an edge, so no score leaks to
     dangling nodes and the scores keep summing to one.  Rounds use Chebyshev
-    acceleration; every ``rounds_per_pass`` rounds the scores are written out and
-    the change of the last round is measured.  Once it is
-    below ``tolerance``, plain rounds follow until one of them changes the
-    scores by less than ``tolerance`` in total, the stopping rule of the plain
-    power iteration.  Returns (node_kind, node_id, score).
+    acceleration and end when a plain round would change the scores by less than
+    ``tolerance`` in total, the stopping rule of the plain power iteration.
+    Returns (node_kind, node_id, score).
     """
-    und = pairs.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct()
-    directed = (und.select(F.lit(0).alias("src_kind"), F.col("a").alias("src"),
-                           F.lit(1).alias("dst_kind"), F.col("b").alias("dst"))
-                .unionByName(und.select(F.lit(1).alias("src_kind"), F.col("b").alias("src"),
-                                        F.lit(0).alias("dst_kind"), F.col("a").alias("dst"))))
-    degree = directed.groupBy("src_kind", "src").agg(F.count("*").alias("deg"))
-    weighted, n_edges = snapshot_counted(
-        directed.join(degree, ["src_kind", "src"])
-        .select("src_kind", "src", "dst_kind", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
-    # partitioned once by source (about EDGES_PER_PARTITION edges each) and kept: each round joins
-    # the scores without moving the edges again
-    limit = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    parts = max(1, min(limit, -(-n_edges // EDGES_PER_PARTITION)))
-    edges = weighted.repartition(parts, "src_kind", "src").persist()
-    nodes = snapshot(degree.select(F.col("src_kind").alias("kind"), F.col("src").alias("id")))
-    n = nodes.count()
-    base = (1.0 - damping) / n
-
-    def flow_of(state: DataFrame) -> DataFrame:
+    spark = pairs.sparkSession
+    once, n_edges = snapshot_counted(pairs.select(F.col(left).alias("a"), F.col(right).alias("b")).distinct())
+    # kept by source, in as many partitions as every shuffle has: rounds move scores, never edges
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+    def edges_from(source: str) -> DataFrame:
+        return (once.repartition(parts, source)
+                .withColumn("degree", F.count("*").over(Window.partitionBy(source))).persist())
+
+    from_left, from_right = edges_from("a"), edges_from("b")
+    ends = from_right.select("b", "degree").distinct()
+    n = from_left.select("a").distinct().count() + ends.count()
+    base = (1.0 - damping) / max(n, 1)
+
+    def passed_on(scores: DataFrame, edges: DataFrame, source: str, target: str) -> DataFrame:
         """base + damping * (scores flowing in along the edges), per target node."""
-        return (edges.join(state.select(F.col("kind").alias("src_kind"), F.col("id").alias("src"), "s"),
-                           ["src_kind", "src"])
-                .groupBy(F.col("dst_kind").alias("kind"), F.col("dst").alias("id"))
-                .agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") * F.col("w"))).alias("t")))
-
-    # Chebyshev semi-iteration: the walk on an undirected graph has a real spectrum in [-1, 1],
-    # so damping bounds it by `damping`, and x[k+1] = w[k+1] * (T(x[k]) - x[k-1]) + x[k-1]
-    # reaches the same fixed point as plain rounds x[k+1] = T(x[k]) in far fewer rounds.
-    # Every node receives flow (edges go both ways), so no node is lost in the joins.
-    rho2 = damping * damping
-    start = nodes.withColumn("s", F.lit(1.0 / n))
-    state = flow_of(start).join(start.withColumnRenamed("s", "p"), ["kind", "id"]).withColumnRenamed("t", "s")
-    omega = 1.0 / (1.0 - rho2 / 2.0)
-    rounds = 1
-    state = snapshot(state)
-    while rounds < max_rounds:
-        # each round reads the state twice, so the plan doubles per round: it is written out every
-        # few rounds (identical branches in between share one exchange and run once)
-        for _ in range(rounds_per_pass):
-            t = flow_of(state)
-            state = (t.join(state, ["kind", "id"])
-                     .select("kind", "id", (F.lit(omega) * (F.col("t") - F.col("p")) + F.col("p")).alias("s"),
-                             F.col("s").alias("p")))
-            omega = 1.0 / (1.0 - rho2 * omega / 4.0)
-            rounds += 1
-        state = snapshot(state)
-        delta = state.agg(F.sum(F.abs(F.col("s") - F.col("p")))).first()[0] or 0.0
-        if delta < tolerance:
-            break
-    else:
-        raise RuntimeError(f"the scores still change after {max_rounds} rounds")
-    # finish with plain rounds until one changes the scores by less than the tolerance
-    scores = state.select("kind", "id", "s")
-    while rounds < max_rounds:
-        step = snapshot(flow_of(scores).join(scores, ["kind", "id"]))
-        rounds += 1
+        return (edges.join(scores.select(source, "s").hint("shuffle_hash"), source)
+                .groupBy(target).agg((F.lit(base) + F.lit(damping) * F.sum(F.col("s") / F.col("degree"))).alias("s")))
+
+    # Chebyshev semi-iteration: there and back, the walk has a real spectrum in [0, 1], which damping
+    # bounds by its square.  x[k+1] = w[k+1] * (g * (T(x[k]) - x[k]) + x[k] - x[k-1]) + x[k-1] reaches the
+    # fixed point of the plain rounds x[k+1] = T(x[k]) in about a quarter of them.
+    gain = 2.0 / (2.0 - damping ** 2)
+    spread = damping ** 2 / (2.0 - damping ** 2)
+    omega = 1.0
+    # without teleport a node's score is its share of all edge ends
+    start = F.lit(base) + F.lit(damping / max(2 * n_edges, 1)) * F.col("degree")
+    state = snapshot(ends.select("b", start.alias("s"), start.alias("p")))
+    for rounds in range(1, max_rounds + 1):
+        plain = passed_on(passed_on(state, from_right, "b", "a"), from_left, "a", "b").withColumnRenamed("s", "t")
+        step = snapshot(plain.join(state.hint("shuffle_hash"), "b"))
         delta = step.agg(F.sum(F.abs(F.col("t") - F.col("s")))).first()[0] or 0.0
-        scores = step.select("kind", "id", F.col("t").alias("s"))
         if delta < tolerance:
             break
+        ahead = F.lit(gain) * (F.col("t") - F.col("s")) + F.col("s") - F.col("p")
+        state = step.select("b", (F.lit(omega) * ahead + F.col("p")).alias("s"), F.col("s").alias("p"))
+        omega = 1.0 / (1.0 - spread ** 2 * (omega / 4.0 if rounds > 1 else 0.5))
     else:
         raise RuntimeError(f"the scores still change after {max_rounds} rounds")
-    edges.unpersist()
-    kinds = F.when(F.col("kind") == 0, F.lit(left)).otherwise(F.lit(right))
-    return scores.select(kinds.alias("node_kind"), F.col("id").alias("node_id"), F.col("s").alias("score"))
+    scores = step.select("b", F.col("t").alias("s"))
+    others = snapshot(passed_on(scores, from_right, "b", "a"))
+    from_left.unpersist()
+    from_right.unpersist()
+    return (scores.select(F.lit(right).alias("node_kind"), F.col("b").alias("node_id"), F.col("s").alias("score"))
+            .unionByName(others.select(F.lit(left).alias("node_kind"), F.col("a").alias("node_id"),
+                                       F.col("s").alias("score"))))

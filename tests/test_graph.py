@@ -76,6 +76,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[k] - v) < 1e-10
 
 
+def test_pagerank_settles_a_long_chain_within_thirty_rounds(spark):
+    pairs = [(i, i + step) for i in range(40) for step in (0, 1)]
+    df = spark.createDataFrame(pairs, "actor_id long, repo_id long")
+    got = {(r["node_kind"], r["node_id"]): r["score"] for r in graph.bipartite_pagerank(df, max_rounds=30).collect()}
+    want = _numpy_pagerank(pairs)
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert abs(got[k] - v) < 1e-12
+
+
 def test_jobs_on_landed_data_match_brute_force(spark):
     from pyspark.sql import functions as F
 
